@@ -6,12 +6,15 @@ ordered by date, so a whole indicator table needs one shuffle (by ticker)
 and one sort; the window nodes and the grouped map for the recursive
 averages all reuse that partitioning.
 
-Cost notes:
-
-* Moving averages are a running sum minus its value ``n`` rows back
-  (``lag``): O(1) per row whatever ``n`` is.  A sliding ``avg`` frame would
-  re-aggregate up to 200 rows for every row.
-* Bollinger bands keep a 20-row sliding frame for ``stddev_pop``: the
+Cost and precision notes:
+
+* Moving averages are exact: prices are summed as whole micro-units
+  (``rint(px * 1e6)`` as a long), and each mean is a running sum minus its
+  value ``n`` rows back (``lag``), O(1) per row whatever ``n`` is.  A mean
+  that falls exactly on a half-hundredth therefore rounds half to even
+  every time, instead of by floating-point noise; a sliding ``avg`` frame
+  would also re-aggregate up to 200 rows for every row.
+* Bollinger bands keep a 20-row sliding frame for ``stddev_pop`` only: the
   running-sum form of a variance cancels catastrophically on flat series.
 * The 52-week high keeps a 252-row sliding ``max``, which has no
   subtractive form.
@@ -33,6 +36,10 @@ BOLLINGER_ROWS, BOLLINGER_WIDTH = 20, 2.0
 ATR_PERIOD = 14
 WEEK52_ROWS = 252
 
+# Prices are summed in whole micro-units; sums of a 200-row frame stay exact
+# in a long (and below 2**53) for prices up to about 4.5e7.
+MICRO = 1_000_000.0
+
 _BY_DATE = Window.partitionBy("ticker").orderBy("date")
 _RUNNING = _BY_DATE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 _WHOLE = _BY_DATE.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -59,26 +66,22 @@ def with_price_basis(bars: DataFrame) -> DataFrame:
 
 def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     """Add ``px`` and every window-derived part of the indicators (helper columns start with '_')."""
-    b = with_price_basis(bars)
+    b = with_price_basis(bars).withColumn("_k", F.rint(F.col("px") * F.lit(MICRO)).cast("bigint"))
     b = b.select(
         "*",
-        F.coalesce(F.sum("px").over(_RUNNING), F.lit(0.0)).alias("_cs"),
+        F.coalesce(F.sum("_k").over(_RUNNING), F.lit(0).cast("bigint")).alias("_cs"),
         F.count("px").over(_RUNNING).alias("_cn"),
         F.lag("px").over(_BY_DATE).alias("_prev_px"),
         F.lag("close").over(_BY_DATE).alias("_prev_close"),
-        F.avg("px").over(_trailing(BOLLINGER_ROWS)).alias("_bb_mean"),
         F.stddev_pop("px").over(_trailing(BOLLINGER_ROWS)).alias("_bb_std"),
         F.max("high").over(_trailing(WEEK52_ROWS)).alias("_w52_max"),
         F.count("high").over(_trailing(WEEK52_ROWS)).alias("_w52_n"),
         F.row_number().over(_BY_DATE).alias("_rn"),
         F.count(F.lit(1)).over(_WHOLE).alias("_rows"),
     )
-    sums = []
-    for n in periods:
-        s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(_BY_DATE), F.lit(0.0))
-        c = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(_BY_DATE), F.lit(0))
-        sums.append(F.when(c > 0, round_indicators(s / c)).alias(f"ma{n}"))
-    b = b.select("*", *sums)
+    means = [_exact_mean_hundredths(n).alias(f"_mean{n}") for n in sorted(set(periods) | {BOLLINGER_ROWS})]
+    b = b.select("*", *means)
+    b = b.select("*", *[_round_hundredths(F.col(f"_mean{n}")).alias(f"ma{n}") for n in periods])
     d = F.col("px") - F.col("_prev_px")
     p = F.col("_prev_px")
     return b.select(
@@ -91,6 +94,18 @@ def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     )
 
 
+def _exact_mean_hundredths(n: int) -> Column:
+    """Mean of the non-null px among the last ``n`` rows, in hundredths, from exact integer sums."""
+    s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(_BY_DATE), F.lit(0).cast("bigint"))
+    c = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(_BY_DATE), F.lit(0).cast("bigint"))
+    return F.when(c > 0, F.try_divide(s.cast("double"), c.cast("double") * F.lit(MICRO / 100.0)))
+
+
+def _round_hundredths(hundredths: Column) -> Column:
+    """A value given in hundredths, rounded half to even and returned in units."""
+    return F.rint(hundredths) / F.lit(100.0) + F.lit(0.0)
+
+
 SMOOTHING_STEPS = (
     Smoothing("_ema_fast", "px", span_alpha(MACD_FAST)),
     Smoothing("_ema_slow", "px", span_alpha(MACD_SLOW)),
@@ -110,16 +125,16 @@ def rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
 
 def _indicator_columns() -> list[Column]:
     line = F.col("_ema_fast") - F.col("_ema_slow")
-    mean, std = F.col("_bb_mean"), F.col("_bb_std")
+    mean, spread = F.col(f"_mean{BOLLINGER_ROWS}"), F.lit(BOLLINGER_WIDTH * 100.0) * F.col("_bb_std")
     return [
         F.col("ma5"), F.col("ma25"), F.col("ma75"), F.col("ma200"),
         rsi_value(F.col("_avg_gain"), F.col("_avg_loss")).alias("rsi14"),
         round_indicators(line).alias("macd"),
         round_indicators(F.col("_macd_signal")).alias("macd_signal"),
         round_indicators(line - F.col("_macd_signal")).alias("macd_hist"),
-        round_indicators(mean + F.lit(BOLLINGER_WIDTH) * std).alias("bb_upper"),
-        round_indicators(mean).alias("bb_mid"),
-        round_indicators(mean - F.lit(BOLLINGER_WIDTH) * std).alias("bb_lower"),
+        _round_hundredths(mean + spread).alias("bb_upper"),
+        _round_hundredths(mean).alias("bb_mid"),
+        _round_hundredths(mean - spread).alias("bb_lower"),
         round_indicators(F.col("_atr")).alias("atr14"),
         round_indicators(F.col("_w52_max")).alias("week52_high"),
         F.when(F.col("_w52_n") >= WEEK52_ROWS, F.lit("full")).otherwise(F.lit("partial")).alias(
@@ -136,7 +151,7 @@ def indicator_frame(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parts = _with_window_parts(bars.select(*BASE_COLUMNS))
     needed = set(BASE_COLUMNS) | {
-        "ma5", "ma25", "ma75", "ma200", "px", "_gain", "_loss", "_tr", "_bb_mean", "_bb_std",
+        "ma5", "ma25", "ma75", "ma200", "px", "_gain", "_loss", "_tr", f"_mean{BOLLINGER_ROWS}", "_bb_std",
         "_w52_max", "_w52_n", "_rn",
     } | set(keep)
     parts = parts.select(*[c for c in parts.columns if c in needed])
@@ -174,16 +189,15 @@ def true_range(bars: DataFrame) -> DataFrame:
 
 
 def bollinger(bars: DataFrame) -> DataFrame:
-    mean = F.avg("px").over(_trailing(BOLLINGER_ROWS))
-    std = F.stddev_pop("px").over(_trailing(BOLLINGER_ROWS))
-    b = with_price_basis(bars).select("ticker", "date", mean.alias("_m"), std.alias("_s"))
-    m, s = F.col("_m"), F.col("_s")
-    return b.select(
+    out = _with_window_parts(bars.select(*BASE_COLUMNS), periods=())
+    mean = F.col(f"_mean{BOLLINGER_ROWS}")
+    spread = F.lit(BOLLINGER_WIDTH * 100.0) * F.col("_bb_std")
+    return out.select(
         "ticker",
         "date",
-        round_indicators(m + F.lit(BOLLINGER_WIDTH) * s).alias("bb_upper"),
-        round_indicators(m).alias("bb_mid"),
-        round_indicators(m - F.lit(BOLLINGER_WIDTH) * s).alias("bb_lower"),
+        _round_hundredths(mean + spread).alias("bb_upper"),
+        _round_hundredths(mean).alias("bb_mid"),
+        _round_hundredths(mean - spread).alias("bb_lower"),
     )
 
 

@@ -49,20 +49,6 @@ def span_alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
-def _apply_steps(pdf: pd.DataFrame, steps: tuple[Smoothing, ...], order_col: str) -> pd.DataFrame:
-    pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
-    for step in steps:
-        if isinstance(step.source, tuple):
-            left, right = step.source
-            series = pdf[left].astype("float64") - pdf[right].astype("float64")
-        else:
-            series = pdf[step.source].astype("float64")
-        pdf[step.output] = series.ewm(
-            alpha=step.alpha, adjust=False, min_periods=step.min_periods
-        ).mean()
-    return pdf
-
-
 def smooth_per_ticker(
     rows: DataFrame,
     steps: tuple[Smoothing, ...] | list[Smoothing],
@@ -73,13 +59,22 @@ def smooth_per_ticker(
 
     All input columns are passed through unchanged.
     """
-    steps = tuple(steps)
-    added = [s.output for s in steps]
+    plan = [(s.output, s.source, float(s.alpha), int(s.min_periods)) for s in steps]
+    added = [output for output, _, _, _ in plan]
     fields = [f for f in rows.schema.fields if f.name not in added]
     schema = StructType(fields + [StructField(name, DoubleType(), True) for name in added])
     columns = [f.name for f in schema.fields]
 
+    # A closure over plain values only: it is shipped to the Python workers
+    # by value, so executors need pandas but not this package.
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _apply_steps(pdf, steps, order_col)[columns]
+        pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
+        for output, source, alpha, min_periods in plan:
+            if isinstance(source, tuple):
+                series = pdf[source[0]].astype("float64") - pdf[source[1]].astype("float64")
+            else:
+                series = pdf[source].astype("float64")
+            pdf[output] = series.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
+        return pdf[columns]
 
     return rows.groupBy(key).applyInPandas(run, schema=schema)

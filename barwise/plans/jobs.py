@@ -122,12 +122,21 @@ def run_daily_refresh(
     history_path: str,
     summary_path: str,
     as_of=cleaning.DEFAULT_AS_OF,
+    quoted_tickers_only: bool = False,
 ) -> DailyRefresh:
-    """Merge new quotes into the history store, recompute indicators, rewrite and publish."""
+    """Merge new quotes into the history store, recompute indicators, rewrite and publish.
+
+    With ``quoted_tickers_only`` only listed tickers present in ``quotes`` are
+    recomputed and rewritten, and their rows replace theirs in the published
+    summary; that is how a stream applies one micro-batch.
+    """
     ensure_checkpoint_dir(spark)
-    tickers = listed_tickers(watchlist_lines)
+    listed = listed_tickers(watchlist_lines)
+    scope = listed
+    if quoted_tickers_only:
+        scope = listed.join(quotes.select("ticker").distinct(), "ticker", "left_semi")
     stored = read_history_store(spark, history_path)
-    merged = merged_history(stored, quotes, tickers, as_of)
+    merged = merged_history(stored, quotes, scope, as_of)
     frame = indicator_frame(merged, keep=("_prev_close", "_rn", "_rows")).checkpoint(eager=True)
 
     history = frame.select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
@@ -135,15 +144,32 @@ def run_daily_refresh(
 
     latest = frame.filter(F.col("_rn") > F.col("_rows") - F.lit(SUMMARY_BARS))
     summary = latest.select(*summary_columns()).select(*SUMMARY_COLUMNS)
+    if quoted_tickers_only:
+        previous = read_summary(spark, summary_path)
+        if previous is not None:
+            kept = previous.join(scope, "ticker", "left_anti")
+            summary = kept.unionByName(summary).checkpoint(eager=True)
     if not summary.isEmpty():
         replace_table(summary.orderBy("ticker", "date"), summary_path)
 
     stored_after = spark.read.schema(HISTORY_STORE).parquet(history_path)
-    rewritten = stored_after.join(tickers, "ticker", "left_semi").select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
-    published = spark.read.parquet(summary_path) if not summary.isEmpty() else summary.limit(0)
+    rewritten = stored_after.join(listed, "ticker", "left_semi").select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
+    published = read_summary(spark, summary_path)
+    if published is None:
+        published = summary.limit(0)
     return DailyRefresh(rewritten, published, history_path, summary_path)
 
 
+def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
+    """The published summary, or None when nothing has been published yet."""
+    try:
+        return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return None
+
+
 def daily_refresh_from_tables(spark: SparkSession, tables_dir: str, as_of=cleaning.DEFAULT_AS_OF) -> DailyRefresh:
     """Run the daily refresh on a new store seeded from the ``daily_history`` table.
 

@@ -19,9 +19,11 @@ from barwise.functions.timeconv import trade_date as _trade_date
 from barwise.operators import cleaning, indicators, merge, screens, summary
 from barwise.operators import bars as bar_ops
 from barwise.operators import coverage
-from barwise.plans import jobs
+from barwise.plans import jobs, storage
 from barwise.sources import watchlist
-from barwise.sources.tables import read_table
+from barwise.sources.tables import BASE_COLUMNS, INDICATOR_COLUMNS, read_table
+from barwise.streaming import refresh, trade_bars
+from barwise.streaming.sources import read_landed_stream
 
 PRICE_AND_ADJ = ["open", "high", "low", "close", "adj_close"]
 
@@ -339,3 +341,55 @@ def intraday_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intraday_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = jobs.intraday_refresh_from_tables(spark, tables_dir).snapshot
     return bar_ops.daily_from_bars(snapshot, count_col=None)
+
+
+# ---------------------------------------------------------------------------
+# Stream-driven jobs: run over the landed tables until every file is applied
+# ---------------------------------------------------------------------------
+
+
+def trade_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "trade-bars-stream")
+    ticks = read_landed_stream(spark, tables_dir, "trade_ticks")
+    out = storage.sub_path(run, "bars")
+    query = trade_bars.start_trade_bars(ticks, out, storage.sub_path(run, "checkpoint"), available_now=True)
+    query.awaitTermination()
+    return trade_bars.current_bars(spark, out)
+
+
+def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "daily-refresh-stream")
+    history_path = storage.sub_path(run, "history")
+    jobs.seed_store(read_table(spark, tables_dir, "daily_history"), history_path, "date")
+    lines = read_table(spark, tables_dir, "watchlist_lines")
+    query = refresh.start_daily_refresh_stream(
+        spark,
+        read_landed_stream(spark, tables_dir, "daily_quotes"),
+        lines,
+        history_path,
+        storage.sub_path(run, "summary"),
+        storage.sub_path(run, "checkpoint"),
+        available_now=True,
+    )
+    query.awaitTermination()
+    stored = spark.read.schema(jobs.HISTORY_STORE).parquet(history_path)
+    return stored.join(watchlist.listed_tickers(lines), "ticker", "left_semi").select(
+        *BASE_COLUMNS, *INDICATOR_COLUMNS
+    )
+
+
+def intraday_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "intraday-refresh-stream")
+    previous = read_table(spark, tables_dir, "intraday_snapshot").dropDuplicates(["ticker", "datetime"])
+    jobs.seed_store(previous, storage.sub_path(run, "snapshot"), "datetime")
+    query = refresh.start_intraday_refresh_stream(
+        spark,
+        read_landed_stream(spark, tables_dir, "intraday_quotes"),
+        read_table(spark, tables_dir, "watchlist_lines"),
+        previous,
+        run,
+        storage.sub_path(run, "checkpoint"),
+        available_now=True,
+    )
+    query.awaitTermination()
+    return jobs.read_snapshot_store(spark, storage.sub_path(run, "snapshot"))
