@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, TimestampNTZType
 # Exchange offset from UTC, in minutes (Asia/Tokyo, no daylight saving).
 EXCHANGE_OFFSET_MINUTES = 540
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.date(1970, 1, 1)
 
 # Bar start text: date, 'T' or space, time, optional fraction, optional zone
 # ('Z', or +hh:mm / -hh:mm, colon optional).
@@ -25,6 +25,16 @@ _BAR_TIME_PATTERN = (
 )
 
 
+def _epoch_ntz() -> Column:
+    # A DATE literal cast to TIMESTAMP_NTZ is midnight wall time, with no zone involved.
+    return F.lit(_EPOCH).cast("timestamp_ntz")
+
+
+def day_start(day: _dt.date) -> Column:
+    """Midnight of ``day`` as a ``TIMESTAMP_NTZ`` literal, independent of the session zone."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def trade_date(ts: Column | str) -> Column:
     """Calendar date of an exchange-local wall time, with no zone conversion."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -68,13 +78,13 @@ def epoch_micros(ts: Column | str, data_type: DataType) -> Column:
     """
     col = F.col(ts) if isinstance(ts, str) else ts
     if isinstance(data_type, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, col)
+        return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col)
     return F.unix_micros(col)
 
 
 def micros_to_wall(micros: Column) -> Column:
     """Epoch-microsecond count as a ``TIMESTAMP_NTZ`` wall time."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def exchange_micros(ts: Column | str, data_type: DataType) -> Column:

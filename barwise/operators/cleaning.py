@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.rounding import clean_double, round_prices
-from barwise.functions.timeconv import to_exchange_time, trade_date
+from barwise.functions.timeconv import day_start, to_exchange_time, trade_date
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
@@ -64,10 +64,8 @@ def daily_quote_window(
     """
     end = _as_date(as_of)
     start = _minus_months(end, months)
-    lo = _dt.datetime.combine(start, _dt.time())
-    hi = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
     ts = F.col("ts")
-    return quotes.filter((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    return quotes.filter((ts >= day_start(start)) & (ts < day_start(end + _dt.timedelta(days=1))))
 
 
 def daily_quote_filter(quotes: DataFrame) -> DataFrame:

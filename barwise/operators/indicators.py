@@ -40,13 +40,21 @@ WEEK52_ROWS = 252
 # in a long (and below 2**53) for prices up to about 4.5e7.
 MICRO = 1_000_000.0
 
-_BY_DATE = Window.partitionBy("ticker").orderBy("date")
-_RUNNING = _BY_DATE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_WHOLE = _BY_DATE.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def by_date():
+    """Each ticker's rows in date order: the one window layout every indicator uses."""
+    return Window.partitionBy("ticker").orderBy("date")
+
+
+def _running():
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole():
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _trailing(rows: int):
-    return _BY_DATE.rowsBetween(1 - rows, Window.currentRow)
+    return by_date().rowsBetween(1 - rows, Window.currentRow)
 
 
 def price_basis() -> Column:
@@ -56,7 +64,7 @@ def price_basis() -> Column:
     whole-partition frame shares the date ordering of the other windows, so
     it needs no sort of its own.
     """
-    has_adjusted = F.count("adj_close").over(_WHOLE) > 0
+    has_adjusted = F.count("adj_close").over(_whole()) > 0
     return F.when(has_adjusted, F.col("adj_close")).otherwise(F.col("close"))
 
 
@@ -69,15 +77,15 @@ def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     b = with_price_basis(bars).withColumn("_k", F.rint(F.col("px") * F.lit(MICRO)).cast("bigint"))
     b = b.select(
         "*",
-        F.coalesce(F.sum("_k").over(_RUNNING), F.lit(0).cast("bigint")).alias("_cs"),
-        F.count("px").over(_RUNNING).alias("_cn"),
-        F.lag("px").over(_BY_DATE).alias("_prev_px"),
-        F.lag("close").over(_BY_DATE).alias("_prev_close"),
+        F.coalesce(F.sum("_k").over(_running()), F.lit(0).cast("bigint")).alias("_cs"),
+        F.count("px").over(_running()).alias("_cn"),
+        F.lag("px").over(by_date()).alias("_prev_px"),
+        F.lag("close").over(by_date()).alias("_prev_close"),
         F.stddev_pop("px").over(_trailing(BOLLINGER_ROWS)).alias("_bb_std"),
         F.max("high").over(_trailing(WEEK52_ROWS)).alias("_w52_max"),
         F.count("high").over(_trailing(WEEK52_ROWS)).alias("_w52_n"),
-        F.row_number().over(_BY_DATE).alias("_rn"),
-        F.count(F.lit(1)).over(_WHOLE).alias("_rows"),
+        F.row_number().over(by_date()).alias("_rn"),
+        F.count(F.lit(1)).over(_whole()).alias("_rows"),
     )
     means = [_exact_mean_hundredths(n).alias(f"_mean{n}") for n in sorted(set(periods) | {BOLLINGER_ROWS})]
     b = b.select("*", *means)
@@ -96,8 +104,8 @@ def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
 
 def _exact_mean_hundredths(n: int) -> Column:
     """Mean of the non-null px among the last ``n`` rows, in hundredths, from exact integer sums."""
-    s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(_BY_DATE), F.lit(0).cast("bigint"))
-    c = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(_BY_DATE), F.lit(0).cast("bigint"))
+    s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(by_date()), F.lit(0).cast("bigint"))
+    c = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(by_date()), F.lit(0).cast("bigint"))
     return F.when(c > 0, F.try_divide(s.cast("double"), c.cast("double") * F.lit(MICRO / 100.0)))
 
 
@@ -216,7 +224,7 @@ def week52_high(bars: DataFrame) -> DataFrame:
 def ewm_price(bars: DataFrame, span: int = MACD_FAST, output: str = "ema12") -> DataFrame:
     """Exponential average of the price basis (unrounded), one row per bar."""
     b = with_price_basis(bars.select(*BASE_COLUMNS)).select(
-        "ticker", "date", "px", F.row_number().over(_BY_DATE).alias("_rn")
+        "ticker", "date", "px", F.row_number().over(by_date()).alias("_rn")
     )
     out = smooth_per_ticker(b, [Smoothing(output, "px", span_alpha(span))], order_col="_rn")
     return out.select("ticker", "date", output)
@@ -264,5 +272,5 @@ def change_columns(close: Column, prev_close: Column) -> list[Column]:
 
 
 def daily_change(bars: DataFrame) -> DataFrame:
-    b = bars.select("ticker", "date", "close", F.lag("close").over(_BY_DATE).alias("_prev"))
+    b = bars.select("ticker", "date", "close", F.lag("close").over(by_date()).alias("_prev"))
     return b.select("ticker", "date", *change_columns(F.col("close"), F.col("_prev")))

@@ -20,13 +20,12 @@ from barwise.functions.rounding import round_indicators
 from barwise.operators.indicators import (
     WEEK52_ROWS,
     _with_window_parts,
+    by_date,
     indicator_frame,
 )
 from barwise.operators.ranking import global_row_number
 from barwise.sources.tables import BASE_COLUMNS
 
-_BY_DATE = Window.partitionBy("ticker").orderBy("date")
-
 # Stop-loss and profit-target distances, in average true ranges from the close.
 STOP_ATR_MULTIPLE = 2.0
 TARGET_ATR_MULTIPLE = 3.0
@@ -70,7 +69,7 @@ def rsi_zones(indicators: DataFrame) -> DataFrame:
 
 def golden_cross(indicators: DataFrame) -> DataFrame:
     """Bars whose rounded MACD histogram turns from negative to positive."""
-    prev = F.lag("macd_hist").over(_BY_DATE)
+    prev = F.lag("macd_hist").over(by_date())
     g = indicators.select("ticker", "date", "macd_hist", prev.alias("prev_macd_hist"))
     return g.filter((F.col("macd_hist") > 0) & (F.col("prev_macd_hist") < 0))
 
@@ -98,7 +97,7 @@ def risk_levels(indicators: DataFrame) -> DataFrame:
 
 def week52_breakout_watch(bars: DataFrame) -> DataFrame:
     """Tickers ranked by how far their latest close stands below the 52-week high."""
-    frame = _BY_DATE.rowsBetween(1 - WEEK52_ROWS, Window.currentRow)
+    frame = by_date().rowsBetween(1 - WEEK52_ROWS, Window.currentRow)
     w = bars.select(
         "ticker",
         "date",
@@ -151,7 +150,7 @@ def volume_surge(bars: DataFrame, lookback: int = SURGE_LOOKBACK, ratio: float =
     ``surge`` is true when the ratio reaches ``ratio``; null volumes are
     skipped in the mean, and the ratio is null without a positive mean.
     """
-    prior = _BY_DATE.rowsBetween(-lookback, -1)
+    prior = by_date().rowsBetween(-lookback, -1)
     w = bars.select(
         "ticker",
         "date",
@@ -175,7 +174,7 @@ def volume_surge(bars: DataFrame, lookback: int = SURGE_LOOKBACK, ratio: float =
 def latest_screen(bars: DataFrame) -> DataFrame:
     """One screening row per ticker from its latest bar."""
     frame = indicator_frame(bars, keep=("_rn", "_rows"))
-    prev_hist = F.lag("macd_hist").over(_BY_DATE)
+    prev_hist = F.lag("macd_hist").over(by_date())
     f = frame.select(
         "ticker", "date", "close", "ma25", "ma75", "ma200", "rsi14", "macd_hist", "atr14", "_rn", "_rows",
         prev_hist.alias("_prev_hist"),
