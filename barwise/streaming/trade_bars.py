@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.operators.bars import BAR_COLUMNS, BAR_MINUTES, distinct_trades, ohlcv_bars
+from barwise.operators.bars import BAR_COLUMNS, BAR_MINUTES, ohlcv_bars
 from barwise.plans.storage import sub_path
 
 
 def bar_updates(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """The streaming aggregate: one row per bar, revised as its trades arrive."""
-    return ohlcv_bars(distinct_trades(ticks), minutes)
+    return ohlcv_bars(ticks.dropDuplicates(["trade_id"]), minutes)
 
 
 def start_trade_bars(
