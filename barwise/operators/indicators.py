@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.rounding import round_indicators, round_prices
-from barwise.operators.smoothing import Smoothing, smooth_per_ticker, span_alpha
+from barwise.operators.smoothing import Previous, Smoothing, smooth_per_ticker, span_alpha
 from barwise.sources.tables import BASE_COLUMNS, INDICATOR_COLUMNS
 
 SMA_PERIODS = (5, 25, 75, 200)
@@ -121,6 +121,8 @@ SMOOTHING_STEPS = (
     Smoothing("_avg_gain", "_gain", 1.0 / RSI_PERIOD, RSI_PERIOD),
     Smoothing("_avg_loss", "_loss", 1.0 / RSI_PERIOD, RSI_PERIOD),
     Smoothing("_atr", "_tr", 1.0 / ATR_PERIOD, ATR_PERIOD),
+    Previous("_line_prev", ("_ema_fast", "_ema_slow")),
+    Previous("_signal_prev", "_macd_signal"),
 )
 
 
@@ -151,20 +153,27 @@ def _indicator_columns() -> list[Column]:
     ]
 
 
+def prev_macd_hist() -> Column:
+    """The previous row's rounded MACD histogram (null on a ticker's first row)."""
+    return round_indicators(F.col("_line_prev") - F.col("_signal_prev"))
+
+
 def indicator_frame(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Base columns, the 14 indicators and any requested helper columns.
 
     Helpers available in ``keep``: ``_prev_close`` (previous raw close),
-    ``_rn`` (row number in date order) and ``_rows`` (the ticker's row count).
+    ``_rn`` (row number in date order), ``_rows`` (the ticker's row count)
+    and ``_prev_hist`` (the previous row's rounded MACD histogram).
     """
     parts = _with_window_parts(bars.select(*BASE_COLUMNS))
     needed = set(BASE_COLUMNS) | {
         "ma5", "ma25", "ma75", "ma200", "px", "_gain", "_loss", "_tr", f"_mean{BOLLINGER_ROWS}", "_bb_std",
         "_w52_max", "_w52_n", "_rn",
-    } | set(keep)
+    } | (set(keep) - {"_prev_hist"})
     parts = parts.select(*[c for c in parts.columns if c in needed])
-    smoothed = smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="_rn")
-    return smoothed.select(*BASE_COLUMNS, *_indicator_columns(), *keep)
+    smoothed = smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date", local_order="_rn")
+    helpers = [prev_macd_hist().alias(c) if c == "_prev_hist" else F.col(c) for c in keep]
+    return smoothed.select(*BASE_COLUMNS, *_indicator_columns(), *helpers)
 
 
 def technical_indicators(bars: DataFrame) -> DataFrame:
@@ -226,14 +235,14 @@ def ewm_price(bars: DataFrame, span: int = MACD_FAST, output: str = "ema12") ->
     b = with_price_basis(bars.select(*BASE_COLUMNS)).select(
         "ticker", "date", "px", F.row_number().over(by_date()).alias("_rn")
     )
-    out = smooth_per_ticker(b, [Smoothing(output, "px", span_alpha(span))], order_col="_rn")
+    out = smooth_per_ticker(b, [Smoothing(output, "px", span_alpha(span))], order_col="date", local_order="_rn")
     return out.select("ticker", "date", output)
 
 
 def _smoothed(bars: DataFrame) -> DataFrame:
     parts = _with_window_parts(bars.select(*BASE_COLUMNS))
     parts = parts.select("ticker", "date", "px", "_gain", "_loss", "_tr", "_rn")
-    return smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="_rn")
+    return smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date", local_order="_rn")
 
 
 def rsi(bars: DataFrame) -> DataFrame:

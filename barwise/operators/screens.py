@@ -6,7 +6,7 @@ already use, so it adds no shuffle beyond the indicator table's own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.labels import (
@@ -67,10 +67,15 @@ def rsi_zones(indicators: DataFrame) -> DataFrame:
     return indicators.select("ticker", "date", "rsi14", rsi_zone("rsi14").alias("zone"))
 
 
-def golden_cross(indicators: DataFrame) -> DataFrame:
-    """Bars whose rounded MACD histogram turns from negative to positive."""
-    prev = F.lag("macd_hist").over(by_date())
-    g = indicators.select("ticker", "date", "macd_hist", prev.alias("prev_macd_hist"))
+def golden_cross(bars: DataFrame) -> DataFrame:
+    """Bars whose rounded MACD histogram turns from negative to positive.
+
+    The previous row's histogram comes from the same per-ticker pass that
+    computes the histogram, so no second window (and no second shuffle) is
+    needed.
+    """
+    frame = indicator_frame(bars, keep=("_prev_hist",))
+    g = frame.select("ticker", "date", "macd_hist", F.col("_prev_hist").alias("prev_macd_hist"))
     return g.filter((F.col("macd_hist") > 0) & (F.col("prev_macd_hist") < 0))
 
 
@@ -81,17 +86,22 @@ def _risk_columns(close: str = "close", atr: str = "atr14") -> list:
     ]
 
 
-def _latest_rows(indicators: DataFrame, columns: list[str]) -> DataFrame:
-    """Latest row per ticker as one aggregate (``max_by`` on date): partial per task, no sort."""
-    latest = F.max_by(F.struct(*columns), "date")
-    return indicators.groupBy("ticker").agg(latest.alias("_l")).select(
-        "ticker", *[F.col(f"_l.{c}").alias(c) for c in columns]
+def latest_flag() -> Column:
+    """True on each ticker's latest row, from the date-ordered window the indicators already use."""
+    return F.row_number().over(by_date()) == F.count(F.lit(1)).over(
+        by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
 
-def risk_levels(indicators: DataFrame) -> DataFrame:
+def latest_indicator_rows(bars: DataFrame) -> DataFrame:
+    """Each ticker's latest row of the indicator table (plus ``bars``, its row count)."""
+    frame = indicator_frame(bars, keep=("_rn", "_rows", "_prev_hist"))
+    return frame.filter(F.col("_rn") == F.col("_rows")).withColumnRenamed("_rows", "bars")
+
+
+def risk_levels(bars: DataFrame) -> DataFrame:
     """Latest bar per ticker with stops 2 ATR below and targets 3 ATR above the raw close."""
-    latest = _latest_rows(indicators, ["date", "close", "atr14"])
+    latest = latest_indicator_rows(bars)
     return latest.select("ticker", "date", "close", "atr14", *_risk_columns())
 
 
@@ -106,8 +116,9 @@ def week52_breakout_watch(bars: DataFrame) -> DataFrame:
         F.when(F.count("high").over(frame) >= WEEK52_ROWS, F.lit("full"))
         .otherwise(F.lit("partial"))
         .alias("week52_high_confidence"),
+        latest_flag().alias("_latest"),
     )
-    latest = _latest_rows(w, ["date", "close", "week52_high", "week52_high_confidence"])
+    latest = w.filter("_latest").drop("_latest")
     high = F.col("week52_high")
     gap = F.when(high > 0, F.try_divide(high - F.col("close"), high) * F.lit(100.0))
     scored = latest.withColumn("gap_pct", gap)
@@ -157,8 +168,9 @@ def volume_surge(bars: DataFrame, lookback: int = SURGE_LOOKBACK, ratio: float =
         "volume",
         F.avg("volume").over(prior).alias("avg_volume"),
         F.count("volume").over(prior).alias("prior_bars"),
+        latest_flag().alias("_latest"),
     )
-    latest = _latest_rows(w, ["date", "volume", "avg_volume", "prior_bars"])
+    latest = w.filter("_latest").drop("_latest")
     r = F.when(F.col("avg_volume") > 0, F.try_divide(F.col("volume"), F.col("avg_volume")))
     return latest.select(
         "ticker",
@@ -173,12 +185,7 @@ def volume_surge(bars: DataFrame, lookback: int = SURGE_LOOKBACK, ratio: float =
 
 def latest_screen(bars: DataFrame) -> DataFrame:
     """One screening row per ticker from its latest bar."""
-    frame = indicator_frame(bars, keep=("_rn", "_rows"))
-    prev_hist = F.lag("macd_hist").over(by_date())
-    f = frame.select(
-        "ticker", "date", "close", "ma25", "ma75", "ma200", "rsi14", "macd_hist", "atr14", "_rn", "_rows",
-        prev_hist.alias("_prev_hist"),
-    ).filter(F.col("_rn") == F.col("_rows"))
+    f = latest_indicator_rows(bars)
     div = ma_divergence("close", "ma25")
     return f.select(
         "ticker",

@@ -1,10 +1,8 @@
 """Recursive exponential smoothing per ticker.
 
 ``y = (1 - a) * y_prev + a * x`` has no window-function form in Spark: each
-value depends on the previous *output*.  It runs as a grouped map
-(``applyInPandas``) over each ticker's series in date order, using pandas'
-vectorised ``ewm`` with ``adjust=False``, which gives exactly the rules the
-indicators need:
+value depends on the previous *output*.  It runs in pandas inside the tasks,
+over each ticker's series in date order, with the rules the indicators need:
 
 * the seed is the first non-null input (never an average of the first rows);
 * a null input repeats the previous output, and after ``g`` nulls the next
@@ -13,12 +11,19 @@ indicators need:
   flat series stays exactly flat;
 * ``min_periods`` hides early output while the recursion still runs.
 
-Why a grouped map is safe at scale: a group is one ticker's *daily* series,
-bounded by the number of trading days in its history (about 250 a year), not
-by the size of the data set; more data means more tickers, i.e. more groups
-spread over more tasks.  The caller arranges that the input is already
-hash-partitioned by ticker and sorted, so the grouped map adds no shuffle,
-and it passes every other column through, so no join back is needed.
+These are the rules of pandas' ``ewm(adjust=False)``, which does the work.
+
+Plan shape.  The input is explicitly hash-partitioned by ticker and sorted
+by (ticker, order) within partitions; when the windows that computed the
+inputs already partition by ticker, Spark drops the repartition as
+redundant and the sort is already satisfied, so the smoothing adds neither
+a shuffle nor a sort.  A ``mapInPandas`` sweep then reads each partition's
+Arrow batches in order: every ticker completed within a batch is smoothed
+with one vectorised ``groupby(...).ewm`` call per series, and the rows of a
+ticker that continues into the next batch are carried over.  A task holds at
+most one batch plus one ticker's daily series, which is bounded by the
+number of trading days in its history, not by the size of the data set.
+Every other column passes through unchanged, so nothing is joined back.
 """
 
 from __future__ import annotations
@@ -44,6 +49,18 @@ class Smoothing:
     min_periods: int = 0
 
 
+@dataclass(frozen=True)
+class Previous:
+    """The previous row's value of ``source`` within the same key (null on the key's first row).
+
+    ``source`` follows the same rules as in :class:`Smoothing`, so it can name
+    a difference of two smoothed outputs.
+    """
+
+    output: str
+    source: str | tuple[str, str]
+
+
 def span_alpha(span: int) -> float:
     """Smoothing factor of an exponential average over ``span`` periods: 2 / (span + 1)."""
     return 2.0 / (span + 1.0)
@@ -51,30 +68,64 @@ def span_alpha(span: int) -> float:
 
 def smooth_per_ticker(
     rows: DataFrame,
-    steps: tuple[Smoothing, ...] | list[Smoothing],
+    steps: tuple[Smoothing | Previous, ...] | list[Smoothing | Previous],
     order_col: str,
     key: str = "ticker",
+    local_order: str | None = None,
 ) -> DataFrame:
-    """Append one double column per :class:`Smoothing` step, computed per ``key`` in ``order_col`` order.
+    """Append one double column per step, computed per ``key`` in ``order_col`` order.
 
-    All input columns are passed through unchanged.
+    All input columns are passed through unchanged; output rows come out in
+    (key, order) order within each partition, which keeps the ticker
+    partitioning for whatever follows.  ``local_order`` names a column in the
+    same order as ``order_col`` that is cheaper to sort on in pandas (a row
+    number rather than a date).
     """
-    plan = [(s.output, s.source, float(s.alpha), int(s.min_periods)) for s in steps]
+    local = local_order or order_col
+    plan = [
+        (s.output, s.source, float(s.alpha), int(s.min_periods))
+        if isinstance(s, Smoothing)
+        else (s.output, s.source, None, None)
+        for s in steps
+    ]
     added = [output for output, _, _, _ in plan]
     fields = [f for f in rows.schema.fields if f.name not in added]
     schema = StructType(fields + [StructField(name, DoubleType(), True) for name in added])
     columns = [f.name for f in schema.fields]
 
-    # A closure over plain values only: it is shipped to the Python workers
-    # by value, so executors need pandas but not this package.
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
+    # Closures over plain values only: they ship to the Python workers by
+    # value, so executors need pandas but not this package.
+    def smooth(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values([key, local], kind="mergesort").reset_index(drop=True)
+        groups = chunk[key]
         for output, source, alpha, min_periods in plan:
             if isinstance(source, tuple):
-                series = pdf[source[0]].astype("float64") - pdf[source[1]].astype("float64")
+                series = chunk[source[0]].astype("float64") - chunk[source[1]].astype("float64")
             else:
-                series = pdf[source].astype("float64")
-            pdf[output] = series.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
-        return pdf[columns]
-
-    return rows.groupBy(key).applyInPandas(run, schema=schema)
+                series = chunk[source].astype("float64")
+            by_key = series.groupby(groups, sort=False)
+            if alpha is None:
+                chunk[output] = by_key.shift(1)
+                continue
+            smoothed = by_key.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
+            chunk[output] = smoothed.reset_index(level=0, drop=True)
+        return chunk[columns]
+
+    def sweep(batches):
+        carried = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            if carried is not None:
+                batch = pd.concat([carried, batch], ignore_index=True)
+            last = batch[key].iloc[-1]
+            tail = (batch[key] == last).to_numpy()
+            carried = batch[tail]
+            done = batch[~tail]
+            if len(done):
+                yield smooth(done)
+        if carried is not None and len(carried):
+            yield smooth(carried)
+
+    clustered = rows.repartition(key).sortWithinPartitions(key, order_col)
+    return clustered.mapInPandas(sweep, schema=schema)

@@ -68,19 +68,14 @@ def recent_bars(bars: DataFrame, n: int = RECENT_BARS) -> DataFrame:
     return _latest(frame, n).select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
 
 
-def ticker_status(indicators: DataFrame) -> DataFrame:
+def ticker_status(bars: DataFrame) -> DataFrame:
     """One row per ticker: bar count and the latest date, close, 52-week high, RSI and ma200.
 
-    A single aggregate with ``max_by``: partial per task, then merged by
-    ticker, so a ticker's rows are never gathered together.
+    The latest row and the count come from the date-ordered window the
+    indicators already use, so no aggregate (and no further shuffle) runs.
     """
-    latest = F.max_by(F.struct("date", "close", "week52_high", "rsi14", "ma200"), "date")
-    return indicators.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"), latest.alias("_l")).select(
-        "ticker",
-        "bars",
-        F.col("_l.date").alias("date"),
-        F.col("_l.close").alias("close"),
-        F.col("_l.week52_high").alias("week52_high"),
-        F.col("_l.rsi14").alias("rsi14"),
-        F.col("_l.ma200").alias("ma200"),
+    frame = indicator_frame(bars, keep=("_rn", "_rows"))
+    latest = frame.filter(F.col("_rn") == F.col("_rows"))
+    return latest.select(
+        "ticker", F.col("_rows").alias("bars"), "date", "close", "week52_high", "rsi14", "ma200"
     )

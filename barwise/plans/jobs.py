@@ -107,11 +107,14 @@ class DailyRefresh:
 def merged_history(
     stored: DataFrame, quotes: DataFrame, tickers: DataFrame, as_of=cleaning.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Listed tickers' stored bars plus fetched bars of new dates, one shuffle by ticker."""
+    """Listed tickers' stored bars plus fetched bars of new dates, one shuffle by ticker.
+
+    Repeated arrivals are resolved by the merge's own per-date window (stored
+    row first, then the earliest valid arrival), so they need no separate
+    deduplication pass.
+    """
     stored_ok = merge.watchlist_restrict(cleaning.history_filter(stored), tickers)
-    fetched = merge.daily_dedup_first(
-        cleaning.fetched_daily_bars(merge.watchlist_restrict(quotes, tickers), as_of)
-    )
+    fetched = cleaning.fetched_daily_bars(merge.watchlist_restrict(quotes, tickers), as_of)
     return merge.history_merge(stored_ok, fetched, partitioned=True)
 
 

@@ -49,6 +49,15 @@ def fetched_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.daily_dedup_first(cleaning.fetched_daily_bars(quotes))
 
 
+def fetched_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid daily quotes of the trailing two-year window, every arrival kept (with ``seq``).
+
+    The merges keep the earliest arrival per date themselves, in the same
+    per-key window that decides between stored and fetched rows.
+    """
+    return cleaning.fetched_daily_bars(read_table(spark, tables_dir, "daily_quotes"))
+
+
 def indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.technical_indicators(stored_bars(spark, tables_dir))
 
@@ -136,11 +145,11 @@ def history_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.history_merge(stored_bars(spark, tables_dir), fetched_bars(spark, tables_dir))
+    return merge.history_merge(stored_bars(spark, tables_dir), fetched_arrivals(spark, tables_dir))
 
 
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.history_upsert(stored_bars(spark, tables_dir), fetched_bars(spark, tables_dir))
+    return merge.history_upsert(stored_bars(spark, tables_dir), fetched_arrivals(spark, tables_dir))
 
 
 def adjustment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +244,7 @@ def recent_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.ticker_status(indicator_table(spark, tables_dir))
+    return summary.ticker_status(stored_bars(spark, tables_dir))
 
 
 def rsi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,11 +252,11 @@ def rsi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def golden_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screens.golden_cross(indicator_table(spark, tables_dir))
+    return screens.golden_cross(stored_bars(spark, tables_dir))
 
 
 def risk_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screens.risk_levels(indicator_table(spark, tables_dir))
+    return screens.risk_levels(stored_bars(spark, tables_dir))
 
 
 def week52_breakout_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
