@@ -233,7 +233,7 @@ def intraday_refresh_from_tables(
     """Run the intraday refresh on a new snapshot store seeded from ``intraday_snapshot``."""
     run = new_run_dir(spark, "intraday-refresh")
     snapshot_path = sub_path(run, "snapshot")
-    seed_store(read_table(spark, tables_dir, "intraday_snapshot").dropDuplicates(["ticker", "datetime"]), snapshot_path, "datetime")
+    seed_store(read_table(spark, tables_dir, "intraday_snapshot").distinct(), snapshot_path, "datetime")
     return run_intraday_refresh(
         spark,
         read_table(spark, tables_dir, "watchlist_lines"),
