@@ -59,24 +59,36 @@ def sub_path(base: str, *parts: str) -> str:
     return _join(base, *parts)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_col: str, sort_cols: list[str], fmt: str = "parquet"
+) -> None:
     """Replace the partitions of ``path`` present in ``rows``; leave every other partition alone.
 
     Dynamic partition overwrite: Spark stages the new files and swaps each
     touched partition at job commit.  Rows are clustered by the partition
     column first so each partition is written by one task as one file, in
-    ``sort_cols`` order.
+    ``sort_cols`` order.  ``fmt`` is ``parquet`` (the stores) or ``csv`` (an
+    export with a header line).
     """
-    (
+    writer = (
         rows.repartition(partition_col)
         .sortWithinPartitions(partition_col, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
-        .parquet(path)
     )
+    _save(writer, path, fmt)
 
 
-def replace_table(rows: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``rows`` (in the given order)."""
-    rows.write.mode("overwrite").parquet(path)
+def replace_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the whole table at ``path`` with ``rows`` (in the given order), as Parquet or CSV."""
+    _save(rows.write.mode("overwrite"), path, fmt)
+
+
+def _save(writer, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")

@@ -57,3 +57,24 @@ def test_watchlist_text_file(spark, scratch):
     _write(path, "# list\nAAA.T  # first\n\n  BBB.T extra\n")
     tickers = [r.ticker for r in parse_watchlist(read_watchlist_text(spark, path)).orderBy("line_no").collect()]
     assert tickers == ["AAA.T", "BBB.T"]
+
+
+def test_missing_watchlist_file_uses_stand_in_list(spark, scratch):
+    lines = read_watchlist_text(spark, os.path.join(scratch, "absent.txt"), if_missing=["AAA.T", "BBB.T"])
+    assert [r.ticker for r in parse_watchlist(lines).orderBy("line_no").collect()] == ["AAA.T", "BBB.T"]
+    empty = os.path.join(scratch, "empty.txt")
+    _write(empty, "")
+    assert parse_watchlist(read_watchlist_text(spark, empty, if_missing=["AAA.T"])).count() == 0
+
+
+def test_missing_history_folder_is_empty_history(spark, scratch):
+    assert scan_history_csv(spark, os.path.join(scratch, "absent")).count() == 0
+
+
+def test_cli_query_writes_csv(spark, sf001, scratch):
+    from barwise.plans.cli import main
+
+    out = os.path.join(scratch, "summary")
+    main(["query", "latest_summary", "--tables", sf001, "--out", out, "--format", "csv"])
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() > 0 and back.columns[:3] == ["ticker", "date", "close"]
