@@ -185,3 +185,23 @@ def test_appending_bars_leaves_earlier_indicators(spark):
     longer = indicators.technical_indicators(bars(spark, closes + [120.0, 90.0]))
     head = longer.filter(F.col("date") < D0 + dt.timedelta(days=60))
     assert base.exceptAll(head).count() == 0
+
+
+def test_smoothing_is_exact_across_arrow_batch_boundaries(spark, odd):
+    stored = history_filter(read_table(spark, odd, "daily_history"))
+    expected = _model_expectations([r.asDict() for r in stored.collect()])
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = indicators.ewm_price(stored).collect()
+        full = indicators.technical_indicators(stored).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[(r.ticker, r.date)]["ema12"]
+        assert (r.ema12 is None and e is None) or math.isclose(r.ema12, e, rel_tol=1e-9)
+    for r in full:
+        e = expected[(r.ticker, r.date)]
+        for c in ("macd", "macd_signal", "atr14"):
+            assert model.rounded_matches(getattr(r, c), e[c]), (r.ticker, r.date, c)
