@@ -16,8 +16,11 @@ Cost and precision notes:
   would also re-aggregate up to 200 rows for every row.
 * Bollinger bands keep a 20-row sliding frame for ``stddev_pop`` only: the
   running-sum form of a variance cancels catastrophically on flat series.
-* The 52-week high keeps a 252-row sliding ``max``, which has no
-  subtractive form.
+* The 52-week high has no subtractive form, so it is built by doubling:
+  the maximum over 2k rows is the larger of two overlapping k-row maxima
+  (a lag apart), so 252 rows take eight lags, O(log n) per row instead of
+  re-scanning 252 rows for every row.  Its count of non-null highs is a
+  running count minus its lag.
 """
 
 from __future__ import annotations
@@ -57,6 +60,33 @@ def _trailing(rows: int):
     return by_date().rowsBetween(1 - rows, Window.currentRow)
 
 
+def with_trailing_max(rows: DataFrame, col: str, length: int, output: str) -> DataFrame:
+    """Add ``output``: the largest non-null ``col`` among the last ``length`` rows of each ticker.
+
+    Built by doubling with lags (see the module notes); nulls are skipped, and
+    rows before a ticker's first row simply do not exist, as in a sliding frame.
+    """
+    span, current, helpers = 1, col, []
+    while span * 2 <= length:
+        nxt = f"{output}_{span * 2}"
+        rows = rows.withColumn(nxt, F.greatest(F.col(current), F.lag(current, span).over(by_date())))
+        helpers.append(nxt)
+        span, current = span * 2, nxt
+    if length > span:
+        rows = rows.withColumn(output, F.greatest(F.col(current), F.lag(current, length - span).over(by_date())))
+    else:
+        rows = rows.withColumn(output, F.col(current))
+    return rows.drop(*helpers)
+
+
+def with_trailing_count(rows: DataFrame, col: str, length: int, output: str) -> DataFrame:
+    """Add ``output``: how many non-null ``col`` values the last ``length`` rows of each ticker hold."""
+    running = f"{output}_running"
+    rows = rows.withColumn(running, F.count(col).over(_running()))
+    back = F.coalesce(F.lag(running, length).over(by_date()), F.lit(0).cast("bigint"))
+    return rows.withColumn(output, F.col(running) - back).drop(running)
+
+
 def price_basis() -> Column:
     """Per ticker: adj_close on every row if any row has one, else close.
 
@@ -82,11 +112,10 @@ def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
         F.lag("px").over(by_date()).alias("_prev_px"),
         F.lag("close").over(by_date()).alias("_prev_close"),
         F.stddev_pop("px").over(_trailing(BOLLINGER_ROWS)).alias("_bb_std"),
-        F.max("high").over(_trailing(WEEK52_ROWS)).alias("_w52_max"),
-        F.count("high").over(_trailing(WEEK52_ROWS)).alias("_w52_n"),
         F.row_number().over(by_date()).alias("_rn"),
         F.count(F.lit(1)).over(_whole()).alias("_rows"),
     )
+    b = with_trailing_count(with_trailing_max(b, "high", WEEK52_ROWS, "_w52_max"), "high", WEEK52_ROWS, "_w52_n")
     means = [_exact_mean_hundredths(n).alias(f"_mean{n}") for n in sorted(set(periods) | {BOLLINGER_ROWS})]
     b = b.select("*", *means)
     b = b.select("*", *[_round_hundredths(F.col(f"_mean{n}")).alias(f"ma{n}") for n in periods])
@@ -219,14 +248,15 @@ def bollinger(bars: DataFrame) -> DataFrame:
 
 
 def week52_high(bars: DataFrame) -> DataFrame:
-    frame = _trailing(WEEK52_ROWS)
-    return bars.select(
+    w = with_trailing_count(
+        with_trailing_max(bars.select("ticker", "date", "high"), "high", WEEK52_ROWS, "_max"),
+        "high", WEEK52_ROWS, "_n",
+    )
+    return w.select(
         "ticker",
         "date",
-        round_indicators(F.max("high").over(frame)).alias("week52_high"),
-        F.when(F.count("high").over(frame) >= WEEK52_ROWS, F.lit("full"))
-        .otherwise(F.lit("partial"))
-        .alias("week52_high_confidence"),
+        round_indicators(F.col("_max")).alias("week52_high"),
+        F.when(F.col("_n") >= WEEK52_ROWS, F.lit("full")).otherwise(F.lit("partial")).alias("week52_high_confidence"),
     )
 
 

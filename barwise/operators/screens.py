@@ -21,6 +21,8 @@ from barwise.operators.indicators import (
     WEEK52_ROWS,
     _with_window_parts,
     by_date,
+    with_trailing_count,
+    with_trailing_max,
     indicator_frame,
 )
 from barwise.operators.ranking import global_row_number
@@ -107,15 +109,14 @@ def risk_levels(bars: DataFrame) -> DataFrame:
 
 def week52_breakout_watch(bars: DataFrame) -> DataFrame:
     """Tickers ranked by how far their latest close stands below the 52-week high."""
-    frame = by_date().rowsBetween(1 - WEEK52_ROWS, Window.currentRow)
-    w = bars.select(
+    base = bars.select("ticker", "date", "close", "high")
+    w = with_trailing_count(with_trailing_max(base, "high", WEEK52_ROWS, "_max"), "high", WEEK52_ROWS, "_n")
+    w = w.select(
         "ticker",
         "date",
         "close",
-        round_indicators(F.max("high").over(frame)).alias("week52_high"),
-        F.when(F.count("high").over(frame) >= WEEK52_ROWS, F.lit("full"))
-        .otherwise(F.lit("partial"))
-        .alias("week52_high_confidence"),
+        round_indicators(F.col("_max")).alias("week52_high"),
+        F.when(F.col("_n") >= WEEK52_ROWS, F.lit("full")).otherwise(F.lit("partial")).alias("week52_high_confidence"),
         latest_flag().alias("_latest"),
     )
     latest = w.filter("_latest").drop("_latest")
