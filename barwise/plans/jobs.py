@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, merge
@@ -205,10 +205,28 @@ class IntradayRefresh:
 
 
 def intraday_new_bars(quotes: DataFrame, tickers: DataFrame, days: int = cleaning.DEFAULT_INTRADAY_DAYS) -> DataFrame:
-    """Listed tickers' deduplicated valid bars on each ticker's own last ``days`` dates."""
-    windowed = cleaning.intraday_quote_window(merge.watchlist_restrict(quotes, tickers), days)
-    valid = cleaning.intraday_filter(cleaning.intraday_sanitize(windowed))
-    return merge.intraday_dedup_last(valid)
+    """Listed tickers' deduplicated valid bars on each ticker's own last ``days`` dates.
+
+    One shuffle: the listed quotes are clustered by ticker once, and the
+    date ranking, the last-valid-arrival pick and the partitioned write all
+    reuse that layout.  A ticker's 15-minute quotes are bounded by its bars
+    per day times the days kept, so clustering by ticker cannot overload a
+    task whatever the number of tickers.
+    """
+    listed = merge.watchlist_restrict(quotes, tickers).withColumn(
+        "_date", F.to_date(cleaning.to_exchange_time("bar_time"))
+    ).filter(F.col("_date").isNotNull())
+    clustered = listed.repartition("ticker")
+    ranked = clustered.withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.col("_date").desc()))
+    ).filter(F.col("_rank") <= days)
+    valid = cleaning.intraday_filter(cleaning.intraday_sanitize(ranked.drop("_rank", "_date")))
+    last = Window.partitionBy("ticker", "datetime").orderBy(F.col("seq").desc())
+    return (
+        valid.withColumn("_k", F.row_number().over(last))
+        .filter(F.col("_k") == 1)
+        .select(*merge.INTRADAY_COLUMNS)
+    )
 
 
 def run_intraday_refresh(
