@@ -142,8 +142,10 @@ def run_daily_refresh(
     merged = merged_history(stored, quotes, scope, as_of)
     frame = indicator_frame(merged, keep=("_prev_close", "_rn", "_rows")).checkpoint(eager=True)
 
+    # The indicator pass already holds each ticker's rows in one task, so the
+    # store is written one file per ticker without another shuffle.
     history = frame.select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
-    replace_partitions(history, history_path, "ticker", ["date"])
+    replace_partitions(history, history_path, "ticker", ["date"], clustered=True)
 
     latest = frame.filter(F.col("_rn") > F.col("_rows") - F.lit(SUMMARY_BARS))
     summary = latest.select(*summary_columns()).select(*SUMMARY_COLUMNS)

@@ -60,19 +60,26 @@ def sub_path(base: str, *parts: str) -> str:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_col: str, sort_cols: list[str], fmt: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    partition_col: str,
+    sort_cols: list[str],
+    fmt: str = "parquet",
+    clustered: bool = False,
 ) -> None:
     """Replace the partitions of ``path`` present in ``rows``; leave every other partition alone.
 
     Dynamic partition overwrite: Spark stages the new files and swaps each
     touched partition at job commit.  Rows are clustered by the partition
     column first so each partition is written by one task as one file, in
-    ``sort_cols`` order.  ``fmt`` is ``parquet`` (the stores) or ``csv`` (an
-    export with a header line).
+    ``sort_cols`` order; pass ``clustered=True`` when every partition value's
+    rows already sit in a single task, to skip that shuffle.  ``fmt`` is
+    ``parquet`` (the stores) or ``csv`` (an export with a header line).
     """
+    if not clustered:
+        rows = rows.repartition(partition_col)
     writer = (
-        rows.repartition(partition_col)
-        .sortWithinPartitions(partition_col, *sort_cols)
+        rows.sortWithinPartitions(partition_col, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -36,6 +36,11 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
     after = _files(history_path)
     for p, m in unlisted_before.items():
         assert after.get(p) == m, f"unlisted partition rewritten: {p}"
+    per_partition = {}
+    for p in after:
+        per_partition.setdefault(os.path.dirname(p), 0)
+        per_partition[os.path.dirname(p)] += 1
+    assert set(per_partition.values()) == {1}, "each ticker partition should be one file"
 
     summary_rows = spark.read.parquet(summary_path).collect()
     keys = [(r.ticker, r.date) for r in summary_rows]
