@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--watchlist-file", help="a watchlist text file instead of the watchlist_lines table")
     daily.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="run date, YYYY-MM-DD")
     daily.add_argument("--seed-from-tables", action="store_true", help="first load the store from daily_history")
+    daily.add_argument("--quarantine", help="where rejected quotes are kept, with the check they fail")
 
     intraday = sub.add_parser("intraday-refresh", help="replace each listed ticker's 15-minute snapshot")
     intraday.add_argument("--tables", required=True, help="folder with intraday_quotes (and watchlist_lines)")
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     intraday.add_argument("--watchlist-file")
     intraday.add_argument("--days", type=int, default=DEFAULT_INTRADAY_DAYS)
     intraday.add_argument("--seed-from-tables", action="store_true", help="first load the store from intraday_snapshot")
+    intraday.add_argument("--quarantine", help="where rejected quotes are kept, with the check they fail")
 
     query = sub.add_parser("query", help="run one query over a tables folder and write its rows")
     query.add_argument("name")
@@ -62,13 +64,14 @@ def main(argv: list[str] | None = None) -> None:
             jobs.seed_store(read_table(spark, args.tables, "daily_history"), args.history, "date")
         jobs.run_daily_refresh(
             spark, _watchlist(spark, args), read_table(spark, args.tables, "daily_quotes"),
-            args.history, args.summary, dt.date.fromisoformat(args.as_of),
+            args.history, args.summary, dt.date.fromisoformat(args.as_of), quarantine_path=args.quarantine,
         )
     elif args.command == "intraday-refresh":
         if args.seed_from_tables:
             jobs.seed_store(read_table(spark, args.tables, "intraday_snapshot").distinct(), args.snapshot, "datetime")
         result = jobs.run_intraday_refresh(
-            spark, _watchlist(spark, args), read_table(spark, args.tables, "intraday_quotes"), args.snapshot, args.days
+            spark, _watchlist(spark, args), read_table(spark, args.tables, "intraday_quotes"), args.snapshot, args.days,
+            quarantine_path=args.quarantine,
         )
         result.coverage.orderBy("ticker").show(truncate=False)
     else:

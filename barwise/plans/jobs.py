@@ -126,12 +126,16 @@ def run_daily_refresh(
     summary_path: str,
     as_of=cleaning.DEFAULT_AS_OF,
     quoted_tickers_only: bool = False,
+    quarantine_path: str | None = None,
 ) -> DailyRefresh:
     """Merge new quotes into the history store, recompute indicators, rewrite and publish.
 
     With ``quoted_tickers_only`` only listed tickers present in ``quotes`` are
     recomputed and rewritten, and their rows replace theirs in the published
-    summary; that is how a stream applies one micro-batch.
+    summary; that is how a stream applies one micro-batch.  With
+    ``quarantine_path`` the listed tickers' quotes of the window that fail
+    validation are written there with the first check they fail, once the
+    stored history has been read and before any store is touched.
     """
     ensure_checkpoint_dir(spark)
     listed = listed_tickers(watchlist_lines)
@@ -142,6 +146,10 @@ def run_daily_refresh(
     merged = merged_history(stored, quotes, scope, as_of)
     frame = indicator_frame(merged, keep=("_prev_close", "_rn", "_rows")).checkpoint(eager=True)
 
+    if quarantine_path is not None:
+        window = cleaning.daily_quote_window(merge.watchlist_restrict(quotes, listed), as_of)
+        replace_table(cleaning.daily_quote_rejects(window), quarantine_path)
+
     # The indicator pass already holds each ticker's rows in one task, so the
     # store is written one file per ticker without another shuffle.
     history = frame.select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
@@ -191,6 +199,7 @@ def daily_refresh_from_tables(spark: SparkSession, tables_dir: str, as_of=cleani
         history_path,
         summary_path,
         as_of,
+        quarantine_path=sub_path(run, "quarantine"),
     )
 
 
@@ -237,10 +246,18 @@ def run_intraday_refresh(
     quotes: DataFrame,
     snapshot_path: str,
     days: int = cleaning.DEFAULT_INTRADAY_DAYS,
+    quarantine_path: str | None = None,
 ) -> IntradayRefresh:
-    """Replace each listed ticker's snapshot that has new bars; keep all others."""
+    """Replace each listed ticker's snapshot that has new bars; keep all others.
+
+    With ``quarantine_path`` the listed tickers' quotes that cleaning rejects
+    are written there with the first check they fail.
+    """
     ensure_checkpoint_dir(spark)
     tickers = listed_tickers(watchlist_lines)
+    if quarantine_path is not None:
+        listed_quotes = merge.watchlist_restrict(quotes, tickers)
+        replace_table(cleaning.intraday_quote_rejects(listed_quotes), quarantine_path)
     new = intraday_new_bars(quotes, tickers, days).checkpoint(eager=True)
     replace_partitions(new, snapshot_path, "ticker", ["datetime"])
     snapshot = read_snapshot_store(spark, snapshot_path)
@@ -260,4 +277,5 @@ def intraday_refresh_from_tables(
         read_table(spark, tables_dir, "intraday_quotes"),
         snapshot_path,
         days,
+        quarantine_path=sub_path(run, "quarantine"),
     )

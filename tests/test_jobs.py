@@ -58,6 +58,29 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
     assert _same(summary_first, second.summary)
 
 
+def test_refresh_jobs_keep_rejected_quotes(spark, sf001, scratch):
+    from barwise.operators import cleaning, merge
+
+    lines = read_table(spark, sf001, "watchlist_lines")
+    listed = listed_tickers(lines)
+    history_path = os.path.join(scratch, "history")
+    jobs.seed_store(read_table(spark, sf001, "daily_history"), history_path, "date")
+    daily_q = os.path.join(scratch, "daily_quarantine")
+    quotes = read_table(spark, sf001, "daily_quotes")
+    jobs.run_daily_refresh(spark, lines, quotes, history_path, os.path.join(scratch, "summary"), quarantine_path=daily_q)
+    kept = spark.read.parquet(daily_q)
+    expected = cleaning.daily_quote_rejects(cleaning.daily_quote_window(merge.watchlist_restrict(quotes, listed)))
+    assert kept.count() > 0 and _same(kept, expected)
+
+    snapshot_path = os.path.join(scratch, "snapshot")
+    jobs.seed_store(read_table(spark, sf001, "intraday_snapshot"), snapshot_path, "datetime")
+    intraday_q = os.path.join(scratch, "intraday_quarantine")
+    iq = read_table(spark, sf001, "intraday_quotes")
+    jobs.run_intraday_refresh(spark, lines, iq, snapshot_path, quarantine_path=intraday_q)
+    kept = spark.read.parquet(intraday_q)
+    assert kept.count() > 0 and _same(kept, cleaning.intraday_quote_rejects(merge.watchlist_restrict(iq, listed)))
+
+
 def test_daily_refresh_fails_before_writing_on_unreadable_history(spark, sf001, scratch):
     history_path = os.path.join(scratch, "history")
     summary_path = os.path.join(scratch, "summary")
