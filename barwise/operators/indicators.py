@@ -102,7 +102,7 @@ def with_price_basis(bars: DataFrame) -> DataFrame:
     return bars.withColumn("px", price_basis())
 
 
-def _with_window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
+def window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     """Add ``px`` and every window-derived part of the indicators (helper columns start with '_')."""
     b = with_price_basis(bars).withColumn("_k", F.rint(F.col("px") * F.lit(MICRO)).cast("bigint"))
     b = b.select(
@@ -194,7 +194,7 @@ def indicator_frame(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``_rn`` (row number in date order), ``_rows`` (the ticker's row count)
     and ``_prev_hist`` (the previous row's rounded MACD histogram).
     """
-    parts = _with_window_parts(bars.select(*BASE_COLUMNS))
+    parts = window_parts(bars.select(*BASE_COLUMNS))
     needed = set(BASE_COLUMNS) | {
         "ma5", "ma25", "ma75", "ma200", "px", "_gain", "_loss", "_tr", f"_mean{BOLLINGER_ROWS}", "_bb_std",
         "_w52_max", "_w52_n", "_rn",
@@ -220,22 +220,22 @@ def price_basis_table(bars: DataFrame) -> DataFrame:
 
 
 def sma(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
-    out = _with_window_parts(bars.select(*BASE_COLUMNS), periods)
+    out = window_parts(bars.select(*BASE_COLUMNS), periods)
     return out.select("ticker", "date", *[f"ma{n}" for n in periods])
 
 
 def gain_loss(bars: DataFrame) -> DataFrame:
-    out = _with_window_parts(bars.select(*BASE_COLUMNS))
+    out = window_parts(bars.select(*BASE_COLUMNS))
     return out.select("ticker", "date", F.col("_gain").alias("gain"), F.col("_loss").alias("loss"))
 
 
 def true_range(bars: DataFrame) -> DataFrame:
-    out = _with_window_parts(bars.select(*BASE_COLUMNS))
+    out = window_parts(bars.select(*BASE_COLUMNS))
     return out.select("ticker", "date", F.col("_tr").alias("tr"))
 
 
 def bollinger(bars: DataFrame) -> DataFrame:
-    out = _with_window_parts(bars.select(*BASE_COLUMNS), periods=())
+    out = window_parts(bars.select(*BASE_COLUMNS), periods=())
     mean = F.col(f"_mean{BOLLINGER_ROWS}")
     spread = F.lit(BOLLINGER_WIDTH * 100.0) * F.col("_bb_std")
     return out.select(
@@ -270,7 +270,7 @@ def ewm_price(bars: DataFrame, span: int = MACD_FAST, output: str = "ema12") ->
 
 
 def _smoothed(bars: DataFrame) -> DataFrame:
-    parts = _with_window_parts(bars.select(*BASE_COLUMNS))
+    parts = window_parts(bars.select(*BASE_COLUMNS))
     parts = parts.select("ticker", "date", "px", "_gain", "_loss", "_tr", "_rn")
     return smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date", local_order="_rn")
 

@@ -19,7 +19,7 @@ from barwise.functions.labels import (
 from barwise.functions.rounding import round_indicators
 from barwise.operators.indicators import (
     WEEK52_ROWS,
-    _with_window_parts,
+    window_parts,
     by_date,
     with_trailing_count,
     with_trailing_max,
@@ -40,7 +40,7 @@ MOMENTUM_TOP = 3
 
 
 def _averages(bars: DataFrame) -> DataFrame:
-    return _with_window_parts(bars.select(*BASE_COLUMNS))
+    return window_parts(bars.select(*BASE_COLUMNS))
 
 
 def ma_divergence_table(bars: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise.functions.rounding import round_indicators as _round_indicators
 from barwise.functions.rounding import round_prices as _round_prices
