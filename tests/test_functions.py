@@ -123,3 +123,24 @@ def test_rounding_stays_in_codegen(spark):
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "* Project" in plan and "codegen id" in plan
+
+
+def test_rounding_properties_over_generated_prices(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    values = st.one_of(
+        st.floats(min_value=-1e12, max_value=1e12, allow_nan=False, allow_infinity=False),
+        st.integers(min_value=-10**9, max_value=10**9).map(lambda k: k / 200.0),  # exact half-hundredths
+        st.integers(min_value=-10**9, max_value=10**9).map(lambda k: k / 1000.0),
+    )
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(values, min_size=1, max_size=200))
+    def check(batch):
+        df = spark.createDataFrame([(v,) for v in batch], "x double")
+        for r in df.select("x", round_prices("x").alias("p"), round_indicators("x").alias("i")).collect():
+            assert repr(r.p) == repr(round(r.x, 2) + 0.0), r
+            assert repr(r.i) == repr(float(np.round(r.x, 2)) + 0.0), r
+
+    check()
