@@ -3,7 +3,7 @@
 Frames count rows, not calendar days (``rowsBetween``), and gaps in the
 calendar are never filled.  Every window is partitioned by ticker and
 ordered by date, so a whole indicator table needs one shuffle (by ticker)
-and one sort; the window nodes and the grouped map for the recursive
+and one sort; the window nodes and the smoothing sweep for the recursive
 averages all reuse that partitioning.
 
 Cost and precision notes:
@@ -43,6 +43,7 @@ WEEK52_ROWS = 252
 # in a long (and below 2**53) for prices up to about 4.5e7.
 MICRO = 1_000_000.0
 
+
 def by_date():
     """Each ticker's rows in date order: the one window layout every indicator uses."""
     return Window.partitionBy("ticker").orderBy("date")
