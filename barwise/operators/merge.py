@@ -19,18 +19,20 @@ INTRADAY_COLUMNS = ["ticker", "datetime", "open", "high", "low", "close", "volum
 def _pick(rows: DataFrame, keys: list[str], order_col: str, keep: str) -> DataFrame:
     """One row per key: the one with the smallest (``first``) or largest (``last``) order value.
 
-    Written as an aggregate of ``min_by``/``max_by`` over a struct of the
-    other columns, so Spark combines map-side before the shuffle and a key
-    with many arrivals never gathers them in one place.
+    ``order_col`` must be unique within a key (an arrival number), so a
+    ``min_by``/``max_by`` per column picks every column from the same row.
+    Each aggregate buffer is then fixed-width, so Spark hash-aggregates and
+    combines map-side before the shuffle; a key with many arrivals is never
+    gathered in one place.
     """
     others = [c for c in rows.columns if c not in keys]
     pick = F.min_by if keep == "first" else F.max_by
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        rows.groupBy(*keys)
-        .agg(pick(packed, F.col(order_col)).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    values = [
+        (F.min(order_col) if keep == "first" else F.max(order_col)).alias(c) if c == order_col
+        else pick(F.col(c), F.col(order_col)).alias(c)
+        for c in others
+    ]
+    return rows.groupBy(*keys).agg(*values)
 
 
 def daily_dedup_first(normalized: DataFrame) -> DataFrame:
