@@ -5,8 +5,10 @@ bars in Tokyo wall time.  Each filter has a matching ``*_rejects`` operator
 that keeps the dropped rows, with the first check they fail, in a quarantine
 table, so the kept and rejected outputs split the input exactly.
 
-All operators are row-local projections and filters: no shuffle, fully
-inside whole-stage code generation.
+Apart from ``intraday_quote_window`` (which ranks each ticker's distinct
+dates, a small aggregate, and semi-joins the quotes back), every operator is
+a row-local projection or filter: no shuffle, inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
