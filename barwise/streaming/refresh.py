@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.operators import cleaning, merge
 from barwise.plans import jobs
-from barwise.plans.storage import replace_partitions, sub_path
+from barwise.plans.storage import replace_partitions, rewrite_partitioned, sub_path
 from barwise.sources.tables import INTRADAY_QUOTES
 from barwise.sources.watchlist import listed_tickers
 
@@ -75,7 +75,8 @@ def start_intraday_refresh_stream(
     id, replaced on replay).  The tickers it touches are then recomputed from
     all quotes received for them so far, exactly as the batch job would: new
     bars on each ticker's own last ``days`` dates replace its snapshot, and a
-    ticker without new bars gets its rows from ``previous_snapshot`` back.
+    ticker without new bars gets its rows from ``previous_snapshot`` back (or
+    none, if it had none there).
     """
     received_path = sub_path(work_path, "received")
     snapshot_path = sub_path(work_path, "snapshot")
@@ -91,6 +92,16 @@ def start_intraday_refresh_stream(
             new.select("ticker").distinct(), "ticker", "left_anti"
         )
         rows = new.unionByName(restored.select(*merge.INTRADAY_COLUMNS)).checkpoint(eager=True)
-        replace_partitions(rows, snapshot_path, "ticker", ["datetime"])
+        stored = jobs.read_snapshot_store(spark, snapshot_path)
+        emptied = touched.join(rows.select("ticker").distinct(), "ticker", "left_anti").join(
+            stored.select("ticker").distinct(), "ticker", "left_semi"
+        )
+        if emptied.isEmpty():
+            replace_partitions(rows, snapshot_path, "ticker", ["datetime"])
+        else:
+            # A touched ticker now has no rows at all; a partition overwrite cannot
+            # remove its old partition, so the (checkpointed) whole store is rewritten.
+            whole = stored.join(touched, "ticker", "left_anti").unionByName(rows).checkpoint(eager=True)
+            rewrite_partitioned(whole, snapshot_path, "ticker", ["datetime"])
 
     return _start(quotes, apply_batch, checkpoint_path, available_now, processing_time)

@@ -99,3 +99,29 @@ def test_intraday_refresh_stream_equals_batch(spark, sf001, scratch):
     batch = jobs.run_intraday_refresh(spark, lines, quotes, batch_path)
     assert _same(streamed, batch.snapshot)
     assert streamed.filter(F.col("close") <= 0).count() == 0
+
+
+def test_intraday_stream_drops_a_ticker_whose_new_bars_leave_the_window(spark, scratch):
+    # Made-up quotes: NEW.T sends valid bars for five days, then five later days of
+    # quotes without a close, so its five-day window ends up with no valid bar.
+    from barwise.sources.tables import INTRADAY_BARS, INTRADAY_QUOTES, WATCHLIST_LINES
+
+    first = [(i, "NEW.T", f"2026-07-{d:02d} 09:00:00", 10.0, 11.0, 9.0, 10.5, 100.0) for i, d in enumerate(range(1, 6))]
+    later = [(100 + i, "NEW.T", f"2026-07-{d:02d} 09:00:00", 10.0, 11.0, 9.0, None, 100.0) for i, d in enumerate(range(6, 11))]
+    other = [(200, "OLD.T", "2026-07-10 09:00:00", 5.0, 6.0, 4.0, 5.5, 10.0)]
+    landing = os.path.join(scratch, "landing")
+    land(spark, spark.createDataFrame(first + other, INTRADAY_QUOTES), "seq", landing, "intraday_quotes-a", chunks=1)
+    land(spark, spark.createDataFrame(later, INTRADAY_QUOTES), "seq", landing, "intraday_quotes-b", chunks=1)
+    lines = spark.createDataFrame([(1, "NEW.T"), (2, "OLD.T")], WATCHLIST_LINES)
+    previous = spark.createDataFrame([], INTRADAY_BARS)
+    work = os.path.join(scratch, "work")
+    stream = read_landed_stream(spark, landing, "intraday_quotes", file_glob="intraday_quotes-*.parquet")
+    refresh.start_intraday_refresh_stream(
+        spark, stream, lines, previous, work, os.path.join(scratch, "ckpt"), available_now=True
+    ).awaitTermination()
+    streamed = jobs.read_snapshot_store(spark, os.path.join(work, "snapshot"))
+    assert {r.ticker for r in streamed.collect()} == {"OLD.T"}
+    all_quotes = spark.createDataFrame(first + other + later, INTRADAY_QUOTES)
+    batch_path = os.path.join(scratch, "batch")
+    batch = jobs.run_intraday_refresh(spark, lines, all_quotes, batch_path)
+    assert _same(streamed, batch.snapshot)
