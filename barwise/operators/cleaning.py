@@ -227,4 +227,4 @@ def intraday_quote_window(quotes: DataFrame, days: int = DEFAULT_INTRADAY_DAYS)
         .filter(F.col("_rank") <= days)
         .drop("_rank")
     )
-    return dated.join(latest, ["ticker", "_date"], "left_semi").drop("_date")
+    return dated.join(latest, ["ticker", "_date"], "left_semi").select(*quotes.columns)

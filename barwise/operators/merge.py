@@ -55,7 +55,7 @@ def watchlist_restrict(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     is forced; adaptive execution turns the join into a broadcast at run
     time when the measured watchlist is under the broadcast threshold.
     """
-    return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+    return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi").select(*rows.columns)
 
 
 def _merge(stored: DataFrame, fetched: DataFrame, stored_wins: bool, partitioned: bool) -> DataFrame:
