@@ -107,14 +107,16 @@ class DailyRefresh:
 def merged_history(
     stored: DataFrame, quotes: DataFrame, tickers: DataFrame, as_of=cleaning.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Listed tickers' stored bars plus fetched bars of new dates, one shuffle by ticker.
+    """Listed tickers' stored bars plus fetched bars of new dates, one shuffle of bars by ticker.
 
-    Repeated arrivals are resolved by the merge's own per-date window (stored
-    row first, then the earliest valid arrival), so they need no separate
-    deduplication pass.
+    Repeated arrivals are collapsed first by a hash aggregate that combines
+    within each task before its shuffle, so even a quote delivered millions
+    of times reaches the merge as one row; stored rows are unique per date.
     """
     stored_ok = merge.watchlist_restrict(cleaning.history_filter(stored), tickers)
-    fetched = cleaning.fetched_daily_bars(merge.watchlist_restrict(quotes, tickers), as_of)
+    fetched = merge.daily_dedup_first(
+        cleaning.fetched_daily_bars(merge.watchlist_restrict(quotes, tickers), as_of)
+    )
     return merge.history_merge(stored_ok, fetched, partitioned=True)
 
 
@@ -218,24 +220,26 @@ class IntradayRefresh:
 def intraday_new_bars(quotes: DataFrame, tickers: DataFrame, days: int = cleaning.DEFAULT_INTRADAY_DAYS) -> DataFrame:
     """Listed tickers' deduplicated valid bars on each ticker's own last ``days`` dates.
 
-    One shuffle: the listed quotes are clustered by ticker once, and the
-    date ranking, the last-valid-arrival pick and the partitioned write all
-    reuse that layout.  A ticker's 15-minute quotes are bounded by its bars
-    per day times the days kept, so clustering by ticker cannot overload a
-    task whatever the number of tickers.
+    The last valid arrival per bar is picked by a hash aggregate that
+    combines within each task before its shuffle (re-deliveries collapse
+    early), and each ticker's kept dates come from its distinct dates, a
+    small aggregate; the two meet in a semi join, which adaptive execution
+    broadcasts when the date list is small.
     """
-    listed = merge.watchlist_restrict(quotes, tickers).withColumn(
-        "_date", F.to_date(cleaning.to_exchange_time("bar_time"))
-    ).filter(F.col("_date").isNotNull())
-    clustered = listed.repartition("ticker")
-    ranked = clustered.withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.col("_date").desc()))
-    ).filter(F.col("_rank") <= days)
-    valid = cleaning.intraday_filter(cleaning.intraday_sanitize(ranked.drop("_rank", "_date")))
-    last = Window.partitionBy("ticker", "datetime").orderBy(F.col("seq").desc())
+    listed = merge.watchlist_restrict(quotes, tickers)
+    valid = cleaning.intraday_filter(cleaning.intraday_sanitize(listed))
+    last = merge.intraday_dedup_last(valid)
+    dated = listed.select("ticker", F.to_date(cleaning.to_exchange_time("bar_time")).alias("_date"))
+    kept_dates = (
+        dated.filter(F.col("_date").isNotNull())
+        .distinct()
+        .withColumn("_rank", F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.col("_date").desc())))
+        .filter(F.col("_rank") <= days)
+        .drop("_rank")
+    )
     return (
-        valid.withColumn("_k", F.row_number().over(last))
-        .filter(F.col("_k") == 1)
+        last.withColumn("_date", F.to_date("datetime"))
+        .join(kept_dates, ["ticker", "_date"], "left_semi")
         .select(*merge.INTRADAY_COLUMNS)
     )
 

@@ -62,8 +62,10 @@ def test_refresh_merge_shuffles_union_once(spark, sf001):
     listed = listed_tickers(read_table(spark, sf001, "watchlist_lines"))
     merged = jobs.merged_history(read_table(spark, sf001, "daily_history"), read_table(spark, sf001, "daily_quotes"), listed)
     tree = _tree(indicator_frame(merged))
-    # One exchange for the merged bars; the others belong to the small listed-ticker side.
+    # Exchanges: the merged bars by ticker, the arrivals after their map-side combine,
+    # and the small listed-ticker sets; nothing is sorted for an aggregate.
     assert count_nodes(tree, "MapInPandas") == 1
     assert "SortAggregate" not in tree
     big = [line for line in tree.splitlines() if "Exchange" in line and "Broadcast" not in line]
-    assert len(big) <= 3
+    assert len(big) <= 4
+    assert count_nodes(tree, "HashAggregate") >= 2
