@@ -205,3 +205,17 @@ def test_smoothing_is_exact_across_arrow_batch_boundaries(spark, odd):
         e = expected[(r.ticker, r.date)]
         for c in ("macd", "macd_signal", "atr14"):
             assert model.rounded_matches(getattr(r, c), e[c]), (r.ticker, r.date, c)
+
+
+def test_moving_averages_agree_with_pandas_rolling(spark, odd):
+    import pandas as pd
+
+    stored = history_filter(read_table(spark, odd, "daily_history"))
+    pdf = indicators.price_basis_table(stored).toPandas().sort_values(["ticker", "date"])
+    got = {(r.ticker, r.date): r for r in indicators.sma(stored).collect()}
+    for n in (5, 25, 75, 200):
+        rolled = pdf.groupby("ticker")["px"].rolling(n, min_periods=1).mean().reset_index(level=0, drop=True)
+        for idx, value in rolled.items():
+            key = (pdf.at[idx, "ticker"], pdf.at[idx, "date"])
+            expected = None if pd.isna(value) else float(value)
+            assert model.rounded_matches(getattr(got[key], f"ma{n}"), expected), (key, n)

@@ -69,3 +69,21 @@ def test_refresh_merge_shuffles_union_once(spark, sf001):
     big = [line for line in tree.splitlines() if "Exchange" in line and "Broadcast" not in line]
     assert len(big) <= 4
     assert count_nodes(tree, "HashAggregate") >= 2
+
+
+def test_no_row_at_a_time_python_in_any_query(spark, sf001):
+    writers = {"daily_refresh", "history_backfill", "intraday_refresh", "intraday_daily_rollup",
+               "trade_bars_stream", "daily_refresh_stream", "intraday_refresh_stream", "week52_breakout_watch"}
+    names = [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))]
+    checked = 0
+    for name in names:
+        fn = getattr(queries, name)
+        if getattr(fn, "__module__", "") != queries.__name__ or name in writers:
+            continue
+        try:
+            plan = plan_text(fn(spark, sf001))
+        except TypeError:
+            continue
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        checked += 1
+    assert checked >= 50
