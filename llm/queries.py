@@ -12,8 +12,14 @@ from llm.exact_copies import mark_exact_copies
 from llm.language_id import fit_language_models, identify_languages
 from llm.mixing import mix_sources
 from llm.packing import SEQUENCE_TOKENS, pack, token_pieces
+from llm.personal_data import KINDS, find_personal_data, fit_potentials
+from llm.repeated_text import remove_repeated_text
+from llm.shingle_join import near_copies
+from llm.site_quality import fit_classifier, site_quality
 from llm.token_counts import prefix_token_counts
 
+from llm.vector_links import vector_links
+
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
@@ -59,3 +65,48 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = prefix_token_counts(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return counted.select(F.col("id").alias("doc_id"), n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return near_copies(spark, read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings with the same label."""
+    return vector_links(spark, read(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats, and what remains without it."""
+    cut = remove_repeated_text(spark, read(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and network addresses, card and phone numbers in every document."""
+    docs = read(spark, tables_dir, "documents")
+    found = find_personal_data(docs, fit_potentials(docs))
+    base = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [number(kind) for kind in KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text and its site.
+
+    The address of a document's page ends in the document's identifier; of several pages the
+    first address counts.  The first folder is the path.
+    """
+    docs, pages = read(spark, tables_dir, "documents"), read(spark, tables_dir, "pages")
+    number = F.expr(r"try_cast(regexp_extract(url, '/([0-9]+)([?#].*)?$', 1) as bigint)")
+    sites = pages.groupBy(number.alias("page_of")).agg(F.min("url").alias("url")).where("page_of is not null")
+    sites = sites.select("page_of", F.regexp_extract("url", "://([^/]+)", 1).alias("host"), F.regexp_extract("url", "://[^/]+/([^/?#]*)", 1).alias("path"))
+    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality").where("quality is not null")
+    classifier = fit_classifier(docs.join(labels, F.col("doc_id") == F.col("labelled")))
+    ensure_checkpoint_dir(spark)
+    placed = docs.select("doc_id", "text").join(sites, F.col("doc_id") == F.col("page_of"), "left")
+    return site_quality(placed, classifier).withColumnRenamed("id", "doc_id")
