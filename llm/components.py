@@ -25,10 +25,11 @@ def local_groups(rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Columns node, component for every node that occurs in links (columns a, b; bigint).
 
-    `component` names the component by one of its nodes.  In each round every node joins the
-    neighbour (or itself) that comes first in a random order drawn anew, and links between nodes
-    that joined the same one vanish.  About half of the nodes go each round, whatever the shape
-    of the component.  Links and labels stay in tables; the driver sees only their number.
+    `component` names the component by one of its nodes.  In each round every node joins the first
+    of its neighbours and itself, and links between nodes that joined the same one vanish.  "First"
+    is by number in odd rounds, which ends stars around a low number at once, and by a hash drawn
+    anew in even ones, which halves long chains.  Links and labels stay in tables; the driver sees
+    only whether any link is left.
     """
     ensure_checkpoint_dir(spark)
     left = links.where("a <> b").select("a", "b").distinct().checkpoint()
@@ -37,7 +38,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     while not left.isEmpty():
         turn += 1
         both = left.union(left.select("b", "a")).union(left.select("a", "a")).union(left.select("b", "b"))
-        first = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("place"), "b"))
+        place = F.when(F.lit(str(turn)).rlike("[02468]$"), F.xxhash64("b", F.lit(str(turn)))).otherwise(F.col("b"))
+        first = F.min(F.struct(place.alias("place"), "b"))
         joined = both.groupBy(F.col("a").alias("old")).agg(first.alias("first")).select("old", F.col("first.b").alias("new")).checkpoint()
         labels = labels.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")).checkpoint()
         ends = joined.withColumnsRenamed({"old": "old_b", "new": "new_b"})
