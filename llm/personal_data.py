@@ -31,6 +31,7 @@ LABELS = ("", *KINDS)
 SHAPES = 4096
 ROUNDS = 12
 SURE = 0.5
+PRIOR_PAIRS = 5
 MOST_DIGITS = {"card": 19, "phone": 15}
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -135,7 +136,7 @@ class Potentials:
 
     @classmethod
     def from_counts(cls, counts: dict[tuple[str, int, int], int]) -> Potentials:
-        tables = {"shape": np.full((SHAPES, len(LABELS)), 0.1), "chain": np.full((len(LABELS),) * 2, 0.5), "skip": np.full((len(LABELS),) * 2, 0.5)}
+        tables = {"shape": np.full((SHAPES, len(LABELS)), 0.1), "chain": np.zeros((len(LABELS),) * 2), "skip": np.zeros((len(LABELS),) * 2)}
         for (table, a, b), n in counts.items():
             tables[table][a, b] += n
             if table != "shape":
@@ -143,8 +144,10 @@ class Potentials:
         shape = tables["shape"] / tables["shape"].sum(axis=1, keepdims=True)
         pairs = []
         for name in ("chain", "skip"):
-            joint = tables[name] / tables[name].sum()
-            pairs.append(np.log(joint / (joint.sum(axis=1)[:, None] * joint.sum(axis=0)[None, :])))
+            # A few pairs as if labels were independent, so that rare labels don't seem to attract each other.
+            alone = tables[name].sum(axis=1) + 1
+            chance = np.outer(alone, alone) / alone.sum() ** 2
+            pairs.append(np.log((tables[name] / chance + PRIOR_PAIRS) / (tables[name].sum() + PRIOR_PAIRS)))
         return cls(np.log(shape), *pairs)
 
 
