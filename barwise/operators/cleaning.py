@@ -101,8 +101,8 @@ def adj_close_fallback() -> Column:
 
 
 def volume_default(c: str = "volume") -> Column:
-    """Volume truncated toward zero to a whole number; null or NaN gives 0."""
-    return F.coalesce(clean_double(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    """Volume truncated toward zero to a whole number; null or NaN gives 0, one too large for a bigint null."""
+    return F.coalesce(clean_double(c), F.lit(0.0)).try_cast("bigint")
 
 
 def daily_normalize(valid_quotes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from barwise.operators.cleaning import DEFAULT_AS_OF, DEFAULT_INTRADAY_DAYS
+from barwise.operators.cleaning import DEFAULT_INTRADAY_DAYS
 from barwise.plans import jobs, queries
 from barwise.plans.storage import replace_table
 from barwise.sources.tables import read_table
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--history", required=True, help="the daily history store, partitioned by ticker")
     daily.add_argument("--summary", required=True, help="where the latest summary is published")
     daily.add_argument("--watchlist-file", help="a watchlist text file instead of the watchlist_lines table")
-    daily.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="run date, YYYY-MM-DD")
+    daily.add_argument("--as-of", type=dt.date.fromisoformat, help="run date, YYYY-MM-DD; by default today in Tokyo")
     daily.add_argument("--seed-from-tables", action="store_true", help="first load the store from daily_history")
     daily.add_argument("--quarantine", help="where rejected quotes are kept, with the check they fail")
 
@@ -64,11 +64,11 @@ def main(argv: list[str] | None = None) -> None:
             jobs.seed_store(read_table(spark, args.tables, "daily_history"), args.history, "date")
         jobs.run_daily_refresh(
             spark, _watchlist(spark, args), read_table(spark, args.tables, "daily_quotes"),
-            args.history, args.summary, dt.date.fromisoformat(args.as_of), quarantine_path=args.quarantine,
+            args.history, args.summary, args.as_of, quarantine_path=args.quarantine,
         )
     elif args.command == "intraday-refresh":
         if args.seed_from_tables:
-            jobs.seed_store(read_table(spark, args.tables, "intraday_snapshot").distinct(), args.snapshot, "datetime")
+            jobs.seed_store(read_table(spark, args.tables, "intraday_snapshot"), args.snapshot, "datetime")
         result = jobs.run_intraday_refresh(
             spark, _watchlist(spark, args), read_table(spark, args.tables, "intraday_quotes"), args.snapshot, args.days,
             quarantine_path=args.quarantine,

@@ -21,6 +21,7 @@ ticker has new bars; every other partition keeps its stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -34,10 +35,10 @@ from barwise.operators.summary import SUMMARY_BARS, summary_columns
 from barwise.plans.storage import (
     ensure_checkpoint_dir,
     new_run_dir,
-    replace_partitions,
     replace_table,
     sub_path,
 )
+from barwise.plans.versioned import current_index, read_versioned, replace_tickers
 from barwise.sources.tables import (
     BASE_COLUMNS,
     DAILY_BARS,
@@ -62,6 +63,11 @@ SNAPSHOT_STORE = (
 )
 
 
+def exchange_today() -> dt.date:
+    """Today's date at the exchange, in Tokyo."""
+    return dt.datetime.now(dt.timezone(dt.timedelta(hours=9))).date()
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -72,28 +78,28 @@ def read_history_store(spark: SparkSession, path: str) -> DataFrame:
     Read with a declared schema, so a ticker partition value that looks
     numeric stays a string.  Old indicator columns are dropped.
     """
-    try:
-        stored = spark.read.schema(HISTORY_STORE).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        stored = _empty(spark, DAILY_BARS)
-    return cleaning.base_projection(stored)
+    stored = read_versioned(spark, path, HISTORY_STORE)
+    return cleaning.base_projection(_empty(spark, DAILY_BARS) if stored is None else stored)
+
+
+def listed_history(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
+    """The stored bars and indicators of listed tickers; a row without a positive close is no bar."""
+    stored = read_versioned(spark, path, HISTORY_STORE)
+    stored = _empty(spark, HISTORY_STORE) if stored is None else stored
+    usable = F.nanvl("close", F.lit(0.0)) > 0
+    return stored.where(usable).join(listed, "ticker", "left_semi").select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
 
 
 def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        snap = spark.read.schema(SNAPSHOT_STORE).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        snap = _empty(spark, INTRADAY_BARS)
-    return snap.select(*merge.INTRADAY_COLUMNS)
+    snap = read_versioned(spark, path, SNAPSHOT_STORE)
+    return (_empty(spark, INTRADAY_BARS) if snap is None else snap).select(*merge.INTRADAY_COLUMNS)
 
 
 def seed_store(rows: DataFrame, path: str, sort_col: str) -> None:
-    """Write an initial store from a table, one partition per ticker."""
-    replace_partitions(rows, path, "ticker", [sort_col])
+    """Write an initial store from a table; an existing store is never replaced."""
+    if current_index(rows.sparkSession, path)[1] is not None:
+        raise FileExistsError(f"{path} already holds a store; seed only new ones")
+    replace_tickers(rows.sparkSession, rows, path, [sort_col])
 
 
 @dataclass
@@ -126,12 +132,13 @@ def run_daily_refresh(
     quotes: DataFrame,
     history_path: str,
     summary_path: str,
-    as_of=cleaning.DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     quoted_tickers_only: bool = False,
     quarantine_path: str | None = None,
 ) -> DailyRefresh:
     """Merge new quotes into the history store, recompute indicators, rewrite and publish.
 
+    Quotes count up to ``as_of``, by default the exchange's date when the run starts.
     With ``quoted_tickers_only`` only listed tickers present in ``quotes`` are
     recomputed and rewritten, and their rows replace theirs in the published
     summary; that is how a stream applies one micro-batch.  With
@@ -140,6 +147,7 @@ def run_daily_refresh(
     stored history has been read and before any store is touched.
     """
     ensure_checkpoint_dir(spark)
+    as_of = as_of or exchange_today()
     listed = listed_tickers(watchlist_lines)
     scope = listed
     if quoted_tickers_only:
@@ -155,7 +163,7 @@ def run_daily_refresh(
     # The indicator pass already holds each ticker's rows in one task, so the
     # store is written one file per ticker without another shuffle.
     history = frame.select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
-    replace_partitions(history, history_path, "ticker", ["date"], clustered=True)
+    replace_tickers(spark, history, history_path, ["date"], clustered=True)
 
     latest = frame.filter(F.col("_rn") > F.col("_rows") - F.lit(SUMMARY_BARS))
     summary = latest.select(*summary_columns()).select(*SUMMARY_COLUMNS)
@@ -167,8 +175,7 @@ def run_daily_refresh(
     if not summary.isEmpty():
         replace_table(summary.orderBy("ticker", "date"), summary_path)
 
-    stored_after = spark.read.schema(HISTORY_STORE).parquet(history_path)
-    rewritten = stored_after.join(listed, "ticker", "left_semi").select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
+    rewritten = listed_history(spark, history_path, listed)
     published = read_summary(spark, summary_path)
     if published is None:
         published = summary.limit(0)
@@ -263,7 +270,7 @@ def run_intraday_refresh(
         listed_quotes = merge.watchlist_restrict(quotes, tickers)
         replace_table(cleaning.intraday_quote_rejects(listed_quotes), quarantine_path)
     new = intraday_new_bars(quotes, tickers, days).checkpoint(eager=True)
-    replace_partitions(new, snapshot_path, "ticker", ["datetime"])
+    replace_tickers(spark, new, snapshot_path, ["datetime"])
     snapshot = read_snapshot_store(spark, snapshot_path)
     return IntradayRefresh(snapshot, intraday_load_coverage(tickers, new), snapshot_path)
 
@@ -274,7 +281,7 @@ def intraday_refresh_from_tables(
     """Run the intraday refresh on a new snapshot store seeded from ``intraday_snapshot``."""
     run = new_run_dir(spark, "intraday-refresh")
     snapshot_path = sub_path(run, "snapshot")
-    seed_store(read_table(spark, tables_dir, "intraday_snapshot").distinct(), snapshot_path, "datetime")
+    seed_store(read_table(spark, tables_dir, "intraday_snapshot"), snapshot_path, "datetime")
     return run_intraday_refresh(
         spark,
         read_table(spark, tables_dir, "watchlist_lines"),

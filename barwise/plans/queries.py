@@ -368,13 +368,11 @@ def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         history_path,
         storage.sub_path(run, "summary"),
         storage.sub_path(run, "checkpoint"),
+        as_of=cleaning.DEFAULT_AS_OF,
         available_now=True,
     )
     query.awaitTermination()
-    stored = spark.read.schema(jobs.HISTORY_STORE).parquet(history_path)
-    return stored.join(watchlist.listed_tickers(lines), "ticker", "left_semi").select(
-        *BASE_COLUMNS, *INDICATOR_COLUMNS
-    )
+    return jobs.listed_history(spark, history_path, watchlist.listed_tickers(lines))
 
 
 def intraday_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,22 +87,6 @@ def replace_partitions(
     _save(writer, path, fmt)
 
 
-def rewrite_partitioned(rows: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
-    """Replace the whole partitioned table at ``path``, dropping partitions absent from ``rows``.
-
-    ``rows`` must not be computed from ``path`` itself unless its lineage was
-    cut first (a checkpoint), since the old files are removed before writing.
-    """
-    (
-        rows.repartition(partition_col)
-        .sortWithinPartitions(partition_col, *sort_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def replace_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path`` with ``rows`` (in the given order), as Parquet or CSV."""
     _save(rows.write.mode("overwrite"), path, fmt)

@@ -12,12 +12,15 @@ records which landed files were applied.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barwise.operators import cleaning, merge
 from barwise.plans import jobs
-from barwise.plans.storage import replace_partitions, rewrite_partitioned, sub_path
+from barwise.plans.storage import sub_path
+from barwise.plans.versioned import replace_tickers
 from barwise.sources.tables import INTRADAY_QUOTES
 from barwise.sources.watchlist import listed_tickers
 
@@ -35,7 +38,7 @@ def start_daily_refresh_stream(
     history_path: str,
     summary_path: str,
     checkpoint_path: str,
-    as_of=cleaning.DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -44,6 +47,7 @@ def start_daily_refresh_stream(
     Before streaming, one pass computes indicators for every listed ticker
     from the stored history, so tickers that never receive a quote are
     summarised too.  Then each batch recomputes only the tickers it quotes.
+    Without ``as_of`` each batch takes quotes up to the exchange's date at that time.
     """
     jobs.run_daily_refresh(
         spark, watchlist_lines, quotes.sparkSession.createDataFrame([], quotes.schema),
@@ -96,12 +100,6 @@ def start_intraday_refresh_stream(
         emptied = touched.join(rows.select("ticker").distinct(), "ticker", "left_anti").join(
             stored.select("ticker").distinct(), "ticker", "left_semi"
         )
-        if emptied.isEmpty():
-            replace_partitions(rows, snapshot_path, "ticker", ["datetime"])
-        else:
-            # A touched ticker now has no rows at all; a partition overwrite cannot
-            # remove its old partition, so the (checkpointed) whole store is rewritten.
-            whole = stored.join(touched, "ticker", "left_anti").unionByName(rows).checkpoint(eager=True)
-            rewrite_partitioned(whole, snapshot_path, "ticker", ["datetime"])
+        replace_tickers(spark, rows, snapshot_path, ["datetime"], emptied=emptied)
 
     return _start(quotes, apply_batch, checkpoint_path, available_now, processing_time)

@@ -94,9 +94,6 @@ def compare(actual: list[dict], expected: list[dict], key: list[str]) -> dict:
             if col in ROUNDED and va is not None and ve is not None and abs(float(va) - float(ve)) <= 0.0100001:
                 tie = True
                 continue
-            if col in DERIVED or col in ROUNDED:
-                tie = True
-                continue
             report["mismatch"].append((k, col, va, ve))
         report["tie_level"] += int(tie)
     report["missing"] = report["missing"][:5] + ([f"... {len(report['missing'])}"] if len(report["missing"]) > 5 else [])

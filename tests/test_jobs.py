@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.plans import jobs
+from barwise.operators.cleaning import DEFAULT_AS_OF
+from barwise.plans import jobs, versioned
 from barwise.sources.tables import SUMMARY_COLUMNS, read_table
 from barwise.sources.watchlist import listed_tickers
 
 
 def _files(path):
-    return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "ticker=*", "*.parquet"))}
+    return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "**", "ticker=*", "*.parquet"), recursive=True)}
 
 
 def _same(a, b):
@@ -32,7 +34,7 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
     assert unlisted_before, "the tables should hold at least one unlisted ticker"
 
     quotes = read_table(spark, sf001, "daily_quotes")
-    first = jobs.run_daily_refresh(spark, lines, quotes, history_path, summary_path)
+    first = jobs.run_daily_refresh(spark, lines, quotes, history_path, summary_path, DEFAULT_AS_OF)
     after = _files(history_path)
     for p, m in unlisted_before.items():
         assert after.get(p) == m, f"unlisted partition rewritten: {p}"
@@ -53,7 +55,7 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
     history_first = first.history.cache()
     summary_first = first.summary.cache()
     history_first.count(), summary_first.count()
-    second = jobs.run_daily_refresh(spark, lines, quotes, history_path, summary_path)
+    second = jobs.run_daily_refresh(spark, lines, quotes, history_path, summary_path, DEFAULT_AS_OF)
     assert _same(history_first, second.history)
     assert _same(summary_first, second.summary)
 
@@ -67,7 +69,7 @@ def test_refresh_jobs_keep_rejected_quotes(spark, sf001, scratch):
     jobs.seed_store(read_table(spark, sf001, "daily_history"), history_path, "date")
     daily_q = os.path.join(scratch, "daily_quarantine")
     quotes = read_table(spark, sf001, "daily_quotes")
-    jobs.run_daily_refresh(spark, lines, quotes, history_path, os.path.join(scratch, "summary"), quarantine_path=daily_q)
+    jobs.run_daily_refresh(spark, lines, quotes, history_path, os.path.join(scratch, "summary"), DEFAULT_AS_OF, quarantine_path=daily_q)
     kept = spark.read.parquet(daily_q)
     expected = cleaning.daily_quote_rejects(cleaning.daily_quote_window(merge.watchlist_restrict(quotes, listed)))
     assert kept.count() > 0 and _same(kept, expected)
@@ -85,14 +87,14 @@ def test_daily_refresh_fails_before_writing_on_unreadable_history(spark, sf001,
     history_path = os.path.join(scratch, "history")
     summary_path = os.path.join(scratch, "summary")
     jobs.seed_store(read_table(spark, sf001, "daily_history"), history_path, "date")
-    victim = sorted(glob.glob(os.path.join(history_path, "ticker=*", "*.parquet")))[0]
+    victim = sorted(_files(history_path))[0]
     with open(victim, "wb") as fh:
         fh.write(b"this is not parquet")  # deliberately corrupted file, made up for the test
     before = _files(history_path)
     with pytest.raises(Exception):
         jobs.run_daily_refresh(
             spark, read_table(spark, sf001, "watchlist_lines"), read_table(spark, sf001, "daily_quotes"),
-            history_path, summary_path,
+            history_path, summary_path, DEFAULT_AS_OF,
         )
     assert _files(history_path) == before
     assert not os.path.exists(summary_path)
@@ -113,3 +115,60 @@ def test_intraday_refresh_keeps_failed_and_unlisted_snapshots(spark, sf001, scra
     assert final.groupBy("ticker", "datetime").count().filter("count > 1").count() == 0
     again = jobs.run_intraday_refresh(spark, lines, quotes, snapshot_path)
     assert _same(final, again.snapshot)
+
+
+BARS = "ticker string, date date, open double, high double, low double, close double, volume bigint, adj_close double"
+
+
+def _history(spark, *rows):
+    return spark.createDataFrame([(t, dt.date.fromisoformat(d), c, c, c, c, 100, c) for t, d, c in rows], BARS)
+
+
+def _quotes(spark, *rows):
+    schema = "seq bigint, ticker string, ts timestamp_ntz, open double, high double, low double, close double, adj_close double, volume double"
+    # Prices made up for the tests.
+    return spark.createDataFrame([(k, t, dt.datetime.fromisoformat(d), c, c, c, c, c, 100.0) for k, (t, d, c) in enumerate(rows)], schema)
+
+
+def _watchlist(spark, *tickers):
+    return spark.createDataFrame(list(enumerate(tickers)), "line_no bigint, line string")
+
+
+def test_quotes_count_up_to_the_day_of_the_run(spark, scratch):
+    today = jobs.exchange_today()
+    path = os.path.join(scratch, "history")
+    result = jobs.run_daily_refresh(spark, _watchlist(spark, "AA1.T"), _quotes(spark, ("AA1.T", today.isoformat(), 10.0)), path, os.path.join(scratch, "summary"))
+    assert [r.date for r in result.history.collect()] == [today]
+
+
+def test_a_run_stopped_before_its_commit_changes_nothing(spark, scratch, monkeypatch):
+    path, summary = os.path.join(scratch, "history"), os.path.join(scratch, "summary")
+    jobs.seed_store(_history(spark, ("AA1.T", "2020-01-06", 5.0), ("BB2.T", "2020-01-06", 7.0)), path, "date")
+    args = (spark, _watchlist(spark, "AA1.T"), _quotes(spark, ("AA1.T", "2026-07-16", 10.0)), path, summary, DEFAULT_AS_OF)
+    before = jobs.read_history_store(spark, path).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped after the files were written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "current_index", stop)
+        with pytest.raises(RuntimeError):
+            versioned.replace_tickers(spark, _history(spark, ("AA1.T", "2026-07-16", 1.0)), path, ["date"])
+    assert sorted(jobs.read_history_store(spark, path).collect()) == sorted(before)
+    rows = {(r.ticker, str(r.date), r.close) for r in jobs.run_daily_refresh(*args).history.collect()}
+    assert rows == {("AA1.T", "2020-01-06", 5.0), ("AA1.T", "2026-07-16", 10.0)}
+    assert {r.ticker for r in jobs.read_history_store(spark, path).collect()} == {"AA1.T", "BB2.T"}
+
+
+def test_an_existing_store_is_not_seeded_again(spark, scratch):
+    path = os.path.join(scratch, "history")
+    jobs.seed_store(_history(spark, ("AA1.T", "2020-01-06", 5.0)), path, "date")
+    with pytest.raises(FileExistsError):
+        jobs.seed_store(_history(spark, ("AA1.T", "2020-01-06", 6.0)), path, "date")
+
+
+def test_stored_rows_without_a_positive_close_are_not_returned(spark, scratch):
+    path = os.path.join(scratch, "history")
+    jobs.seed_store(_history(spark, ("AA1.T", "2020-01-06", 0.0), ("BB2.T", "2020-01-06", 7.0)), path, "date")
+    result = jobs.run_daily_refresh(spark, _watchlist(spark, "AA1.T", "BB2.T"), _quotes(spark), path, os.path.join(scratch, "summary"), DEFAULT_AS_OF)
+    assert [r.ticker for r in result.history.collect()] == ["BB2.T"]

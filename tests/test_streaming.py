@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from barwise.operators import bars
+from barwise.operators.cleaning import DEFAULT_AS_OF
 from barwise.plans import jobs
 from barwise.sources.tables import read_table
+from barwise.sources.watchlist import listed_tickers
 from barwise.streaming import refresh, trade_bars
 from barwise.streaming.sources import read_landed_stream
 
@@ -65,14 +67,14 @@ def test_daily_refresh_stream_equals_backfill(spark, sf001, scratch):
     stream = read_landed_stream(spark, landing, "daily_quotes", file_glob="daily_quotes-*.parquet")
     refresh.start_daily_refresh_stream(
         spark, stream, lines, history_path, os.path.join(scratch, "summary"), os.path.join(scratch, "ckpt"),
-        available_now=True,
+        as_of=DEFAULT_AS_OF, available_now=True,
     ).awaitTermination()
-    streamed = spark.read.schema(jobs.HISTORY_STORE).parquet(history_path)
+    streamed = jobs.listed_history(spark, history_path, listed_tickers(lines))
 
     batch_dir = os.path.join(scratch, "batch")
     jobs.seed_store(read_table(spark, sf001, "daily_history"), os.path.join(batch_dir, "history"), "date")
     batch = jobs.run_daily_refresh(
-        spark, lines, quotes, os.path.join(batch_dir, "history"), os.path.join(batch_dir, "summary")
+        spark, lines, quotes, os.path.join(batch_dir, "history"), os.path.join(batch_dir, "summary"), DEFAULT_AS_OF
     )
     listed = batch.history.select("ticker").distinct()
     assert _same(streamed.join(listed, "ticker", "left_semi").select(*batch.history.columns), batch.history)
