@@ -81,7 +81,7 @@ def golden_cross(bars: DataFrame) -> DataFrame:
     return g.filter((F.col("macd_hist") > 0) & (F.col("prev_macd_hist") < 0))
 
 
-def _risk_columns(close: str = "close", atr: str = "atr14") -> list:
+def risk_columns(close: str = "close", atr: str = "atr14") -> list:
     return [
         (F.col(close) - F.lit(STOP_ATR_MULTIPLE) * F.col(atr)).alias("stop_price"),
         (F.col(close) + F.lit(TARGET_ATR_MULTIPLE) * F.col(atr)).alias("target_price"),
@@ -104,7 +104,7 @@ def latest_indicator_rows(bars: DataFrame) -> DataFrame:
 def risk_levels(bars: DataFrame) -> DataFrame:
     """Latest bar per ticker with stops 2 ATR below and targets 3 ATR above the raw close."""
     latest = latest_indicator_rows(bars)
-    return latest.select("ticker", "date", "close", "atr14", *_risk_columns())
+    return latest.select("ticker", "date", "close", "atr14", *risk_columns())
 
 
 def week52_breakout_watch(bars: DataFrame) -> DataFrame:
@@ -199,5 +199,5 @@ def latest_screen(bars: DataFrame) -> DataFrame:
         trend_status("close", "ma25", "ma75").alias("trend_status"),
         perfect_order("close", "ma25", "ma75", "ma200").alias("perfect_order"),
         F.coalesce((F.col("macd_hist") > 0) & (F.col("_prev_hist") < 0), F.lit(False)).alias("golden_cross"),
-        *_risk_columns(),
+        *risk_columns(),
     )

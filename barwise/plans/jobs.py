@@ -35,6 +35,7 @@ from barwise.operators.summary import SUMMARY_BARS, summary_columns
 from barwise.plans.storage import (
     ensure_checkpoint_dir,
     new_run_dir,
+    replace_partitions,
     replace_table,
     sub_path,
 )
@@ -135,6 +136,7 @@ def run_daily_refresh(
     as_of: dt.date | None = None,
     quoted_tickers_only: bool = False,
     quarantine_path: str | None = None,
+    summaries_path: str | None = None,
 ) -> DailyRefresh:
     """Merge new quotes into the history store, recompute indicators, rewrite and publish.
 
@@ -144,7 +146,9 @@ def run_daily_refresh(
     summary; that is how a stream applies one micro-batch.  With
     ``quarantine_path`` the listed tickers' quotes of the window that fail
     validation are written there with the first check they fail, once the
-    stored history has been read and before any store is touched.
+    stored history has been read and before any store is touched.  With
+    ``summaries_path`` the summary is also kept there under its run date, where
+    it replaces that date's rows only.
     """
     ensure_checkpoint_dir(spark)
     as_of = as_of or exchange_today()
@@ -174,6 +178,8 @@ def run_daily_refresh(
             summary = kept.unionByName(summary).checkpoint(eager=True)
     if not summary.isEmpty():
         replace_table(summary.orderBy("ticker", "date"), summary_path)
+    if summaries_path is not None:
+        replace_partitions(summary.withColumn("run_date", F.lit(as_of)), summaries_path, "run_date", ["ticker", "date"])
 
     rewritten = listed_history(spark, history_path, listed)
     published = read_summary(spark, summary_path)
@@ -212,6 +218,24 @@ def daily_refresh_from_tables(spark: SparkSession, tables_dir: str, as_of=cleani
     )
 
 
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Every published summary with its run date."""
+    return spark.read.parquet(path).select("run_date", *SUMMARY_COLUMNS)
+
+
+def daily_summaries_from_tables(spark: SparkSession, tables_dir: str, last_run: dt.date = cleaning.DEFAULT_AS_OF, runs: int = 5) -> DataFrame:
+    """The summaries of several daily refreshes in a row, each on the history that the one before left."""
+    run = new_run_dir(spark, "daily-summaries")
+    history_path, summaries_path = sub_path(run, "history"), sub_path(run, "summaries")
+    seed_store(read_table(spark, tables_dir, "daily_history"), history_path, "date")
+    for back in reversed(range(runs)):
+        run_daily_refresh(
+            spark, read_table(spark, tables_dir, "watchlist_lines"), read_table(spark, tables_dir, "daily_quotes"),
+            history_path, sub_path(run, "summary"), last_run - dt.timedelta(days=back), summaries_path=summaries_path,
+        )
+    return read_summaries(spark, summaries_path)
+
+
 # ---------------------------------------------------------------------------
 # Intraday
 # ---------------------------------------------------------------------------

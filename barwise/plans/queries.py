@@ -15,7 +15,7 @@ from barwise.functions.rounding import round_indicators as _round_indicators
 from barwise.functions.rounding import round_prices as _round_prices
 from barwise.functions.timeconv import to_exchange_time as _to_exchange_time
 from barwise.functions.timeconv import trade_date as _trade_date
-from barwise.operators import cleaning, indicators, merge, screens, summary
+from barwise.operators import cleaning, indicators, market, merge, screens, summary
 from barwise.operators import bars as bar_ops
 from barwise.operators import coverage
 from barwise.plans import jobs, storage
@@ -265,6 +265,14 @@ def latest_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screens.latest_screen(stored_bars(spark, tables_dir))
 
 
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_breadth(stored_bars(spark, tables_dir))
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.signal_backtest(stored_bars(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # 15-minute quotes
 # ---------------------------------------------------------------------------
@@ -333,6 +341,14 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.daily_refresh_from_tables(spark, tables_dir).history
 
 
+def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.daily_summaries_from_tables(spark, tables_dir)
+
+
+def trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.trend_changes(jobs.daily_summaries_from_tables(spark, tables_dir))
+
+
 def intraday_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.intraday_refresh_from_tables(spark, tables_dir).snapshot
 

@@ -343,6 +343,35 @@ SELECT ticker, date, rsi14,
   CASE WHEN rsi14 >= 70 THEN 'overbought' WHEN rsi14 <= 30 THEN 'oversold' ELSE 'neutral' END AS zone
 FROM ({_STORED_IND})
 """
+MARKET_BREADTH = f"""
+SELECT date, count(*) AS tickers,
+  count(*) FILTER (change > 0) AS advancing, count(*) FILTER (change < 0) AS declining,
+  count(*) FILTER (trend_status LIKE 'Bullish%') AS bullish, count(*) FILTER (trend_status LIKE 'Bearish%') AS bearish,
+  count(*) FILTER (close > ma200) AS above_ma200,
+  count(*) FILTER ({_ind("high")} = week52_high AND week52_high_confidence = 'full') AS new_highs
+FROM ({TECHNICAL_INDICATORS}) JOIN ({DAILY_CHANGE}) USING (ticker, date) JOIN ({TREND_STATUS}) USING (ticker, date)
+GROUP BY date
+"""
+
+SIGNAL_BACKTEST = f"""
+WITH bars AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+    lag(macd_hist) OVER (PARTITION BY ticker ORDER BY date) AS prev_hist
+  FROM ({TECHNICAL_INDICATORS})),
+signals AS (
+  SELECT ticker, date, rn, close AS entry_price, close - 2 * atr14 AS stop_price, close + 3 * atr14 AS target_price
+  FROM bars WHERE macd_hist > 0 AND prev_hist < 0 AND atr14 IS NOT NULL),
+exits AS (
+  SELECT s.ticker, s.rn, min(b.rn) AS exit_rn
+  FROM signals s JOIN bars b ON b.ticker = s.ticker AND b.rn > s.rn
+    AND (coalesce({_nn("b.low")} <= s.stop_price, false) OR coalesce({_nn("b.high")} >= s.target_price, false))
+  GROUP BY ALL)
+SELECT s.ticker, s.date, s.entry_price, s.stop_price, s.target_price,
+  CASE WHEN e.exit_rn IS NULL THEN 'open' WHEN {_nn("b.low")} <= s.stop_price THEN 'stop' ELSE 'target' END AS outcome,
+  b.date AS exit_date, e.exit_rn - s.rn AS bars_held
+FROM signals s LEFT JOIN exits e USING (ticker, rn) LEFT JOIN bars b ON b.ticker = s.ticker AND b.rn = e.exit_rn
+"""
+
 GOLDEN_CROSS = f"""
 SELECT ticker, date, macd_hist, prev_macd_hist FROM (
   SELECT ticker, date, macd_hist, lag(macd_hist) OVER (PARTITION BY ticker ORDER BY date) AS prev_macd_hist
@@ -581,6 +610,8 @@ REFERENCE_SQL = {
     "divergence_zones": DIVERGENCE_ZONES,
     "rsi_zones": RSI_ZONES,
     "golden_cross": GOLDEN_CROSS,
+    "market_breadth": MARKET_BREADTH,
+    "signal_backtest": SIGNAL_BACKTEST,
     "last_n_bars": LAST_N_BARS,
     "latest_summary": LATEST_SUMMARY,
     "recent_bars": RECENT_BARS,

@@ -31,6 +31,7 @@ KEYS = {
     "intraday_refresh_stream": ["ticker", "datetime"], "intraday_daily_rollup": ["ticker", "date"],
     "intraday_daily_reconcile": ["ticker", "date"], "ohlcv_bars": ["ticker", "datetime"],
     "trade_bars_stream": ["ticker", "datetime"], "daily_bars_from_trades": ["ticker", "date"],
+    "market_breadth": ["date"], "signal_backtest": ["ticker", "date"],
     "ohlcv_bars_events": ["ticker", "datetime"], "latest_summary_lineitem": ["ticker", "date"],
 }
 

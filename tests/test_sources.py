@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from barwise.sources.history import scan_history_csv
+from barwise.sources.history import rejected_history_lines, scan_history_csv
 from barwise.sources.watchlist import parse_watchlist, read_watchlist_text
 
 
@@ -51,6 +51,15 @@ def test_history_csv_round_trip_of_stored_table(spark, sf001, scratch):
     assert diff == 0
 
 
+def test_history_csv_with_short_quoted_and_repeated_lines(spark, scratch):
+    # Made-up file: byte-order mark, a short line, quotes, an unreadable date and two lines of one date.
+    _write(os.path.join(scratch, "1605.T.csv"), "\ufeffdate,note,close,volume,open\r\n2026-07-14,x,5\r\n\r\n"
+           '"2026-07-15","a, ""b""",6,8500.0,nan\r\n14/07/2026,x,7,1,1\r\n2026-07-16,,0,1,2\r\n2026-07-16,,8,9007199254740993,2\r\n')
+    rows = {r.date.day: (r.open, r.close, r.volume, r.adj_close) for r in scan_history_csv(spark, scratch).collect()}
+    assert rows == {14: (None, 5.0, None, None), 15: (None, 6.0, 8500, None), 16: (2.0, 8.0, 9007199254740993, None)}
+    assert [tuple(r) for r in rejected_history_lines(spark, scratch).collect()] == [("1605.T", "14/07/2026,x,7,1,1")]
+
+
 def test_watchlist_text_file(spark, scratch):
     # Made-up watchlist file.
     path = os.path.join(scratch, "tickers.txt")
