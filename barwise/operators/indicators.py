@@ -9,7 +9,8 @@ averages all reuse that partitioning.
 Cost and precision notes:
 
 * Moving averages are exact: prices are summed as whole micro-units
-  (``rint(px * 1e6)`` as a long), and each mean is a running sum minus its
+  (``rint(px * 1e6)`` as a decimal, so that no price overflows a running
+  sum), and each mean is a running sum minus its
   value ``n`` rows back (``lag``), O(1) per row whatever ``n`` is.  A mean
   that falls exactly on a half-hundredth therefore rounds half to even
   every time, instead of by floating-point noise; a sliding ``avg`` frame
@@ -39,8 +40,8 @@ BOLLINGER_ROWS, BOLLINGER_WIDTH = 20, 2.0
 ATR_PERIOD = 14
 WEEK52_ROWS = 252
 
-# Prices are summed in whole micro-units; sums of a 200-row frame stay exact
-# in a long (and below 2**53) for prices up to about 4.5e7.
+# Prices are summed in whole micro-units; the sum of a 200-row frame is exact
+# as a double too (below 2**53) for prices up to about 4.5e7.
 MICRO = 1_000_000.0
 
 
@@ -105,11 +106,11 @@ def with_price_basis(bars: DataFrame) -> DataFrame:
 
 def window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     """Add ``px`` and every window-derived part of the indicators (helper columns start with '_')."""
-    b = with_price_basis(bars).withColumn("_k", F.rint(F.col("px") * F.lit(MICRO)).cast("bigint"))
+    b = with_price_basis(bars).withColumn("_k", F.rint(F.col("px") * F.lit(MICRO)).try_cast("decimal(28,0)"))
     b = b.select(
         "*",
-        F.coalesce(F.sum("_k").over(_running()), F.lit(0).cast("bigint")).alias("_cs"),
-        F.count("px").over(_running()).alias("_cn"),
+        F.coalesce(F.sum("_k").over(_running()), F.lit(0)).alias("_cs"),
+        F.count("_k").over(_running()).alias("_cn"),
         F.lag("px").over(by_date()).alias("_prev_px"),
         F.lag("close").over(by_date()).alias("_prev_close"),
         F.stddev_pop("px").over(_trailing(BOLLINGER_ROWS)).alias("_bb_std"),
@@ -134,7 +135,7 @@ def window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
 
 def _exact_mean_hundredths(n: int) -> Column:
     """Mean of the non-null px among the last ``n`` rows, in hundredths, from exact integer sums."""
-    s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(by_date()), F.lit(0).cast("bigint"))
+    s = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(by_date()), F.lit(0))
     c = F.col("_cn") - F.coalesce(F.lag("_cn", n).over(by_date()), F.lit(0).cast("bigint"))
     return F.when(c > 0, F.try_divide(s.cast("double"), c.cast("double") * F.lit(MICRO / 100.0)))
 
@@ -201,7 +202,7 @@ def indicator_frame(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "_w52_max", "_w52_n", "_rn",
     } | (set(keep) - {"_prev_hist"})
     parts = parts.select(*[c for c in parts.columns if c in needed])
-    smoothed = smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date", local_order="_rn")
+    smoothed = smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date")
     helpers = [prev_macd_hist().alias(c) if c == "_prev_hist" else F.col(c) for c in keep]
     return smoothed.select(*BASE_COLUMNS, *_indicator_columns(), *helpers)
 
@@ -266,14 +267,14 @@ def ewm_price(bars: DataFrame, span: int = MACD_FAST, output: str = "ema12") ->
     b = with_price_basis(bars.select(*BASE_COLUMNS)).select(
         "ticker", "date", "px", F.row_number().over(by_date()).alias("_rn")
     )
-    out = smooth_per_ticker(b, [Smoothing(output, "px", span_alpha(span))], order_col="date", local_order="_rn")
+    out = smooth_per_ticker(b, [Smoothing(output, "px", span_alpha(span))], order_col="date")
     return out.select("ticker", "date", output)
 
 
 def _smoothed(bars: DataFrame) -> DataFrame:
     parts = window_parts(bars.select(*BASE_COLUMNS))
     parts = parts.select("ticker", "date", "px", "_gain", "_loss", "_tr", "_rn")
-    return smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date", local_order="_rn")
+    return smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date")
 
 
 def rsi(bars: DataFrame) -> DataFrame:

@@ -17,20 +17,24 @@ Plan shape.  The input is explicitly hash-partitioned by ticker and sorted
 by (ticker, order) within partitions; when the windows that computed the
 inputs already partition by ticker, Spark drops the repartition as
 redundant and the sort is already satisfied, so the smoothing adds neither
-a shuffle nor a sort.  A ``mapInPandas`` sweep then reads each partition's
+a shuffle nor a sort.  A ``mapInArrow`` sweep then reads each partition's
 Arrow batches in order: every ticker completed within a batch is smoothed
 with one vectorised ``groupby(...).ewm`` call per series, and the rows of a
 ticker that continues into the next batch are carried over.  A task holds at
 most one batch plus one ticker's daily series, which is bounded by the
 number of trading days in its history, not by the size of the data set.
-Every other column passes through unchanged, so nothing is joined back.
+Only the smoothed inputs become pandas series; every other column stays
+Arrow data and passes through unchanged, so nothing is joined back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -71,17 +75,13 @@ def smooth_per_ticker(
     steps: tuple[Smoothing | Previous, ...] | list[Smoothing | Previous],
     order_col: str,
     key: str = "ticker",
-    local_order: str | None = None,
 ) -> DataFrame:
     """Append one double column per step, computed per ``key`` in ``order_col`` order.
 
     All input columns are passed through unchanged; output rows come out in
     (key, order) order within each partition, which keeps the ticker
-    partitioning for whatever follows.  ``local_order`` names a column in the
-    same order as ``order_col`` that is cheaper to sort on in pandas (a row
-    number rather than a date).
+    partitioning for whatever follows.
     """
-    local = local_order or order_col
     plan = [
         (s.output, s.source, float(s.alpha), int(s.min_periods))
         if isinstance(s, Smoothing)
@@ -91,41 +91,44 @@ def smooth_per_ticker(
     added = [output for output, _, _, _ in plan]
     fields = [f for f in rows.schema.fields if f.name not in added]
     schema = StructType(fields + [StructField(name, DoubleType(), True) for name in added])
-    columns = [f.name for f in schema.fields]
+    columns = [f.name for f in fields]
+    sources = {c for _, source, _, _ in plan for c in ([source] if isinstance(source, str) else source)} - set(added)
 
     # Closures over plain values only: they ship to the Python workers by
     # value, so executors need pandas but not this package.
-    def smooth(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values([key, local], kind="mergesort").reset_index(drop=True)
-        groups = chunk[key]
+    def key_codes(table: pa.Table) -> np.ndarray:
+        encoded = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
+        return encoded.indices.to_numpy(zero_copy_only=False)
+
+    def smooth(table: pa.Table, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        series = {c: pd.Series(table[c].to_numpy(), dtype="float64") for c in sources}
         for output, source, alpha, min_periods in plan:
-            if isinstance(source, tuple):
-                series = chunk[source[0]].astype("float64") - chunk[source[1]].astype("float64")
-            else:
-                series = chunk[source].astype("float64")
-            by_key = series.groupby(groups, sort=False)
+            values = series[source] if isinstance(source, str) else series[source[0]] - series[source[1]]
+            by_key = values.groupby(codes, sort=False)
             if alpha is None:
-                chunk[output] = by_key.shift(1)
-                continue
-            smoothed = by_key.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
-            chunk[output] = smoothed.reset_index(level=0, drop=True)
-        return chunk[columns]
-
-    def sweep(batches):
-        carried = None
+                series[output] = by_key.shift(1)
+            else:
+                smoothed = by_key.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
+                series[output] = smoothed.reset_index(level=0, drop=True).sort_index()
+        table = table.select(columns)
+        for output in added:
+            table = table.append_column(output, pa.array(series[output].to_numpy(), pa.float64(), from_pandas=True))
+        yield from table.combine_chunks().to_batches()
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: list[pa.RecordBatch] = []
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            if carried is not None:
-                batch = pd.concat([carried, batch], ignore_index=True)
-            last = batch[key].iloc[-1]
-            tail = (batch[key] == last).to_numpy()
-            carried = batch[tail]
-            done = batch[~tail]
-            if len(done):
-                yield smooth(done)
-        if carried is not None and len(carried):
-            yield smooth(carried)
+            table = pa.Table.from_batches([*carried, batch])
+            codes = key_codes(table)
+            done = int(np.argmax(codes == codes[-1]))  # rows are sorted, so the last ticker's come last
+            if done:
+                yield from smooth(table.slice(0, done), codes[:done])
+            carried = table.slice(done).to_batches()
+        if carried:
+            table = pa.Table.from_batches(carried)
+            yield from smooth(table, key_codes(table))
 
     clustered = rows.repartition(key).sortWithinPartitions(key, order_col)
-    return clustered.mapInPandas(sweep, schema=schema)
+    return clustered.mapInArrow(sweep, schema=schema)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from barwise.operators.indicators import technical_indicators
 from barwise.operators import indicators, summary
 from barwise.operators.cleaning import history_filter
 from barwise.sources.tables import DAILY_BARS, read_table
@@ -219,3 +220,14 @@ def test_moving_averages_agree_with_pandas_rolling(spark, odd):
             key = (pdf.at[idx, "ticker"], pdf.at[idx, "date"])
             expected = None if pd.isna(value) else float(value)
             assert model.rounded_matches(getattr(got[key], f"ma{n}"), expected), (key, n)
+
+
+def test_extreme_values_of_one_ticker_leave_the_others_alone(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=k) for k in range(30)]
+    normal = [("A", d, 10.0, 11.0, 9.0, 10.0 + k % 3, 2**53 + 1 if k else None, None) for k, d in enumerate(days)]
+    huge = [("B", d, 1e13, 1e13, 1e13, 1e13, 1, None) for d in days]
+    beside = technical_indicators(spark.createDataFrame(normal + huge, DAILY_BARS)).orderBy("ticker", "date").collect()
+    alone = technical_indicators(spark.createDataFrame(normal, DAILY_BARS)).orderBy("date").collect()
+    assert beside[:30] == alone
+    assert [r.volume for r in alone] == [None] + [2**53 + 1] * 29
+    assert {r.ma25 for r in beside[30:]} == {1e13}
