@@ -86,8 +86,15 @@ def _merge(stored: DataFrame, fetched: DataFrame, stored_wins: bool, partitioned
 
 
 def history_merge(stored: DataFrame, fetched: DataFrame, partitioned: bool = False) -> DataFrame:
-    """Insert-only merge: every stored row unchanged, plus fetched rows of new dates."""
-    return _merge(stored, fetched, stored_wins=True, partitioned=partitioned)
+    """Insert-only merge: every stored row unchanged, plus fetched rows of new dates.
+
+    Both sides hold a date of a ticker once.  Unless the result is to be ``partitioned`` by ticker,
+    stored rows stay where they are and only their keys are shuffled.
+    """
+    if partitioned:
+        return _merge(stored, fetched, stored_wins=True, partitioned=True)
+    new = fetched.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    return stored.select(*BASE_COLUMNS).unionByName(new.select(*BASE_COLUMNS))
 
 
 def history_upsert(stored: DataFrame, fetched: DataFrame, partitioned: bool = False) -> DataFrame:

@@ -251,15 +251,14 @@ class IntradayRefresh:
 def intraday_new_bars(quotes: DataFrame, tickers: DataFrame, days: int = cleaning.DEFAULT_INTRADAY_DAYS) -> DataFrame:
     """Listed tickers' deduplicated valid bars on each ticker's own last ``days`` dates.
 
-    The last valid arrival per bar is picked by a hash aggregate that
-    combines within each task before its shuffle (re-deliveries collapse
-    early), and each ticker's kept dates come from its distinct dates, a
-    small aggregate; the two meet in a semi join, which adaptive execution
-    broadcasts when the date list is small.
+    Each ticker's kept dates come from its distinct dates, a small
+    aggregate.  Quotes of other dates go first, in a semi join that adaptive
+    execution broadcasts when the date list is small; then the last valid
+    arrival per bar is picked by a hash aggregate that combines within each
+    task before its shuffle.
     """
     listed = merge.watchlist_restrict(quotes, tickers)
     valid = cleaning.intraday_filter(cleaning.intraday_sanitize(listed))
-    last = merge.intraday_dedup_last(valid)
     dated = listed.select("ticker", F.to_date(cleaning.to_exchange_time("bar_time")).alias("_date"))
     kept_dates = (
         dated.filter(F.col("_date").isNotNull())
@@ -268,11 +267,8 @@ def intraday_new_bars(quotes: DataFrame, tickers: DataFrame, days: int = cleanin
         .filter(F.col("_rank") <= days)
         .drop("_rank")
     )
-    return (
-        last.withColumn("_date", F.to_date("datetime"))
-        .join(kept_dates, ["ticker", "_date"], "left_semi")
-        .select(*merge.INTRADAY_COLUMNS)
-    )
+    kept = valid.withColumn("_date", F.to_date("datetime")).join(kept_dates, ["ticker", "_date"], "left_semi")
+    return merge.intraday_dedup_last(kept.drop("_date"))
 
 
 def run_intraday_refresh(

@@ -393,7 +393,7 @@ def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intraday_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "intraday-refresh-stream")
-    previous = read_table(spark, tables_dir, "intraday_snapshot").distinct()
+    previous = read_table(spark, tables_dir, "intraday_snapshot")
     jobs.seed_store(previous, storage.sub_path(run, "snapshot"), "datetime")
     query = refresh.start_intraday_refresh_stream(
         spark,

@@ -68,8 +68,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
