@@ -133,7 +133,7 @@ def history_filter(history: DataFrame) -> DataFrame:
     Values are not rounded and nothing else is checked.
     """
     close = clean_double("close")
-    return history.select(
+    return history.filter(F.col("close") > 0).select(  # in this plain form the scan can use it; NaN passes here
         "ticker",
         "date",
         *[clean_double(c).alias(c) for c in PRICE_COLUMNS],
