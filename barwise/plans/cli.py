@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--as-of", type=dt.date.fromisoformat, help="run date, YYYY-MM-DD; by default today in Tokyo")
     daily.add_argument("--seed-from-tables", action="store_true", help="first load the store from daily_history")
     daily.add_argument("--quarantine", help="where rejected quotes are kept, with the check they fail")
+    daily.add_argument("--summaries", help="where each run's summary is kept under its run date")
 
     intraday = sub.add_parser("intraday-refresh", help="replace each listed ticker's 15-minute snapshot")
     intraday.add_argument("--tables", required=True, help="folder with intraday_quotes (and watchlist_lines)")
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
             jobs.seed_store(read_table(spark, args.tables, "daily_history"), args.history, "date")
         jobs.run_daily_refresh(
             spark, _watchlist(spark, args), read_table(spark, args.tables, "daily_quotes"),
-            args.history, args.summary, args.as_of, quarantine_path=args.quarantine,
+            args.history, args.summary, args.as_of, quarantine_path=args.quarantine, summaries_path=args.summaries,
         )
     elif args.command == "intraday-refresh":
         if args.seed_from_tables:
