@@ -98,11 +98,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from its text and its site.
 
-    The address of a document's page ends in the document's identifier; of several pages the
-    first address counts.  The first folder is the path.
+    The address of a document's page ends in the document's identifier, also with ".html" or "/"
+    after it; of several pages the first address counts.  The first folder is the path.
     """
     docs, pages = read(spark, tables_dir, "documents"), read(spark, tables_dir, "pages")
-    number = F.expr(r"try_cast(regexp_extract(url, '/([0-9]+)([?#].*)?$', 1) as bigint)")
+    number = F.expr(r"try_cast(regexp_extract(url, '/([0-9]+)([.]html|/)?([?#].*)?$', 1) as bigint)")
     sites = pages.groupBy(number.alias("page_of")).agg(F.min("url").alias("url")).where("page_of is not null")
     sites = sites.select("page_of", F.regexp_extract("url", "://([^/]+)", 1).alias("host"), F.regexp_extract("url", "://[^/]+/([^/?#]*)", 1).alias("path"))
     labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality").where("quality is not null")

@@ -17,6 +17,7 @@ from llm.language_id import UNDETERMINED, fit_language_models, identify_language
 from llm.mixing import mix_sources, training_order
 from llm.packing import pack, plan_sequences, token_pieces
 from llm.personal_data import Potentials, find_personal_data, fit_potentials, model_spans, rule_spans
+from llm.queries import document_quality
 from llm.repeated_text import remove_repeated_text
 from llm.shingle_join import near_copies, one_of_each_group
 from llm.site_quality import fit_classifier, site_quality
@@ -247,3 +248,19 @@ def test_sites_sway_doubtful_documents(spark):
     assert np.mean([found[r[0]].kept == bool(r[4]) for r in rows[:400]]) > 0.95
     assert found[1].site_score > found[0].site_score
     assert {r.document_score for r in site_quality(table, None).collect()} == {0.5}
+
+
+def test_every_form_of_page_address_names_its_site(spark, scratch):
+    rng = random.Random(8)
+    forms = ["", "/", ".html", "#top", "?page=2&ref=x", "/?page=2", ".html#top", ".html?ref=a/7"]
+    good = lambda k: k // len(forms) % 2
+    texts = [words(rng, 50) if good(k) else " | ".join(["BUY!!"] * 50) for k in range(80)]
+    tables = {
+        "documents": spark.createDataFrame([*enumerate(texts), (99, "no page")], "doc_id bigint, text string"),
+        "labels": spark.createDataFrame([(k, good(k)) for k in range(80)], "doc_id bigint, quality int"),
+        "pages": spark.createDataFrame([(f"https://host{good(k)}.example.org/en/{k}{forms[k % len(forms)]}",) for k in range(80)], "url string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    found = {r.doc_id: r.site_score for r in document_quality(spark, scratch).collect()}
+    assert all((found[k] > found[99]) if good(k) else (found[k] < found[99]) for k in range(80))
