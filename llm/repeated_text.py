@@ -11,7 +11,10 @@ same distance.  So the job is:
 3. where only the anchors are equal, sort what follows and what precedes them
    (deep-shallow suffix sorting); neighbours' common prefixes then tell which
    strings of a run occur elsewhere;
-4. cut the union of all repeated strings out of each text.
+4. anchors that a sample finds very often, such as those of licences, would bring
+   rows together that grow with the corpus; their runs and strings are counted by
+   hash instead, which combines equal ones before they meet;
+5. cut the union of all repeated strings out of each text.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.plans.storage import ensure_checkpoint_dir
-from llm.pieces import chunks, mix, span_hashes
+from llm.pieces import chunks, mix, ragged, span_hashes
 from llm.suffix_order import deep_shallow_sort
 
 REPEATED = 400
 ANCHOR = 128
 ANCHORS_PER_PARTITION = 500_000
+SAMPLED = 1 / 16  # of the texts, to find common anchors
+COMMON = 60  # times in the sample
 SPOT = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("text", "<i8"), ("at", "<i8"), ("left", "<i4"), ("count", "<i4")])
 
 
@@ -97,24 +102,44 @@ def repeated_strings(groups: np.ndarray, before: list[bytes], after: list[bytes]
     return out
 
 
+def _common_anchors(texts: DataFrame) -> np.ndarray:
+    """The anchors that a sample of the texts has many times, sorted.  They only decide how strings are compared."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, own = batch.column(0).to_numpy(), [t or b"" for t in batch.column(1).to_pylist()]
+            for a, b in chunks(own, 1 << 20):
+                anchors, n = np.unique(text_anchors(own[a:b], keys[a:b])["anchor"], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.int64)), pa.array(n.astype(np.int64))], ["anchor", "n"])
+
+    counts = texts.sample(SAMPLED, seed=1).mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.sort(counts.where(F.col("n") >= COMMON).select("anchor").toPandas()["anchor"].to_numpy(np.int64).astype(np.uint64))
+
+
 def _anchor_spots(texts: DataFrame, partitions: int) -> DataFrame:
-    """Equal anchors of the corpus: text key, position, run; whole runs that are repeated, and runs to compare."""
+    """Equal anchors of the corpus: text key, position, run; whole runs that are repeated, runs to compare, and all of common anchors."""
+    often = _common_anchors(texts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, own = batch.column(0).to_numpy(), [t or b"" for t in batch.column(1).to_pylist()]
             for a, b in chunks(own, 8_000_000):
                 spots = np.concatenate([text_anchors(own[a + c : a + d], keys[a + c : a + d]) for c, d in chunks(own[a:b], 1 << 20)])
-                target = (mix(spots["anchor"], 5) % np.uint64(partitions)).astype(np.int64)
+                # Common anchors need not meet, so they are spread by text.
+                by = np.where(np.isin(spots["anchor"], often), spots["text"].astype(np.uint64), spots["anchor"])
+                target = (mix(by, 5) % np.uint64(partitions)).astype(np.int64)
                 order = np.argsort(target, kind="stable")
                 targets, first = np.unique(target[order], return_index=True)
                 cuts = [*first.tolist(), len(order)]
                 yield pa.RecordBatch.from_arrays([pa.array(targets), pa.array([spots[order[x:y]].tobytes() for x, y in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["target", "spots"])
 
+    def rows(spots: np.ndarray, *flags: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in range(0, len(spots), 20_000):
+            columns = [pa.array(spots[n][k : k + 20_000].astype(np.int64)) for n in ("text", "anchor", "run", "at", "left", "count")]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x[k : k + 20_000]) for x in flags)], ["key", "anchor", "run", "at", "left", "count", "whole", "compare", "common"])
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spots = np.concatenate([np.zeros(0, SPOT), *(np.frombuffer(x, SPOT) for batch in batches for x in batch.column(1).to_pylist())])
-        if not len(spots):
-            return
         spots = spots[np.lexsort([spots["run"], spots["anchor"]])]
         new_anchor = np.append(True, spots["anchor"][1:] != spots["anchor"][:-1])
         new_run = new_anchor | np.append(True, spots["run"][1:] != spots["run"][:-1])
@@ -123,14 +148,51 @@ def _anchor_spots(texts: DataFrame, partitions: int) -> DataFrame:
         runs = np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
         compare = new_run & (runs > 1)  # one of each kind of run is enough
         # What a run shares with another kind of run it shares in all its copies, so only lone runs need the answer.
-        found = spots[whole | compare]
-        columns = [pa.array(found[n].astype(np.int64)) for n in ("text", "anchor", "at", "left", "count")]
-        table = pa.RecordBatch.from_arrays([*columns, pa.array(whole[whole | compare]), pa.array(compare[whole | compare])], ["key", "anchor", "at", "left", "count", "whole", "compare"])
-        for k in range(0, len(table), 20_000):
-            yield table.slice(k, 20_000)
+        # Of a common anchor this task has only some spots: one of each kind of run goes on to meet the others.
+        common = np.isin(spots["anchor"], often)
+        compare, common = compare & ~common, new_run & common
+        found = whole | compare | common
+        yield from rows(spots[found], whole[found], compare[found], common[found])
 
     sent = texts.mapInArrow(find, "target bigint, spots binary").repartition(partitions, "target")
-    return sent.mapInArrow(meet, "key bigint, anchor bigint, at bigint, left bigint, count bigint, whole boolean, compare boolean")
+    return sent.mapInArrow(meet, "key bigint, anchor bigint, run bigint, at bigint, left bigint, count bigint, whole boolean, compare boolean, common boolean")
+
+
+def _span(spots: DataFrame) -> DataFrame:
+    """The bytes (key, start, end) of whole runs."""
+    start = F.col("at") - F.col("left")
+    return spots.select("key", start.alias("start"), (start + F.col("count") - 1 + REPEATED).alias("end"))
+
+
+def _commonly_repeated(texts: DataFrame, spots: DataFrame) -> DataFrame:
+    """Spans (key, start, end) of what the runs of common anchors share, however many have an anchor in common."""
+    own = spots.where("common")
+    firsts = [F.first(name).alias(name) for name in ("key", "at", "left", "count")]
+    runs = own.groupBy("anchor", "run").agg((F.count(F.lit(1)) + F.max(F.col("whole").cast("int"))).alias("n"), *firsts)
+    whole = own.where("not whole").join(runs.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi")
+    # One of each kind of run is enough, as with other anchors.
+    wanted = runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "at", "left", "count")).alias("spots"))
+    bodies = texts.join(wanted.hint("shuffle_hash"), "key").select("key", "text", F.explode("spots").alias("spot")).select(
+        "key", "spot.anchor", (F.col("spot.at") - F.col("spot.left")).alias("start"),
+        F.expr(f"substring(text, spot.at - spot.left + 1, spot.count - 1 + {REPEATED})").alias("body"),
+    )
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = batch.column(3).to_pylist()
+            for a, b in chunks(bodies, 1 << 20):
+                sizes = np.fromiter(map(len, bodies[a:b]), np.int64, b - a)
+                counts, begins = sizes - REPEATED + 1, np.cumsum(sizes) - sizes
+                at = ragged(begins, counts)
+                hashes = span_hashes(np.frombuffer(b"".join(bodies[a:b]), np.uint8), at, at + REPEATED)
+                keys, anchors, starts = (np.repeat(batch.column(k).to_numpy()[a:b], counts) for k in range(3))
+                starts = starts + at - np.repeat(begins, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(anchors), pa.array(starts), pa.array(hashes.astype(np.int64))], ["key", "anchor", "start", "string"])
+
+    each = bodies.mapInArrow(strings, "key bigint, anchor bigint, start bigint, string bigint")
+    repeated = each.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "string")
+    shared = each.join(repeated, ["anchor", "string"], "left_semi")
+    return _span(whole).union(shared.select("key", "start", (F.col("start") + REPEATED).alias("end")))
 
 
 def _partly_repeated(texts: DataFrame, spots: DataFrame, partitions: int) -> DataFrame:
@@ -181,8 +243,10 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, id_column: str =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = max(partitions, size // (ANCHORS_PER_PARTITION * 100) + 1)
     spots = _anchor_spots(texts, partitions).checkpoint()
-    whole = spots.where("whole").select("key", (F.col("at") - F.col("left")).alias("start"), (F.col("at") - F.col("left") + F.col("count") - 1 + REPEATED).alias("end"))
-    spans = whole.union(_partly_repeated(texts, spots, partitions)).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
+    found = _span(spots.where("whole")).union(_partly_repeated(texts, spots, partitions))
+    if spots.where("common").take(1):
+        found = found.union(_commonly_repeated(texts, spots))
+    spans = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

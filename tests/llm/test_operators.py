@@ -18,7 +18,7 @@ from llm.mixing import mix_sources, training_order
 from llm.packing import pack, plan_sequences, token_pieces
 from llm.personal_data import Potentials, find_personal_data, fit_potentials, model_spans, rule_spans
 from llm.queries import document_quality
-from llm.repeated_text import remove_repeated_text
+from llm.repeated_text import _anchor_spots, remove_repeated_text
 from llm.shingle_join import near_copies, one_of_each_group
 from llm.site_quality import fit_classifier, site_quality
 from llm.suffix_order import common_prefix, deep_shallow_sort
@@ -175,8 +175,7 @@ def test_components_of_similar_shingle_sets(spark, docs, nothing):
     assert near_copies(spark, nothing).count() == 0
 
 
-def test_repeated_strings_are_cut(spark, docs, nothing):
-    bodies = [(r.doc_id, (r.text or "").encode()) for r in docs.select("doc_id", "text").collect()]
+def without_repeated_strings(bodies: list[tuple[int | None, bytes]]) -> set[tuple[int | None, int, bytes]]:
     seen = defaultdict(int)
     for _, body in bodies:
         for x in range(len(body) - 399):
@@ -189,11 +188,27 @@ def test_repeated_strings_are_cut(spark, docs, nothing):
                 cover[x] += 1
                 cover[x + 400] -= 1
         wanted.add((key, len(body), bytes(np.frombuffer(body, np.uint8)[np.cumsum(cover)[:-1] == 0])))
+    return wanted
+
+
+def test_repeated_strings_are_cut(spark, docs, nothing):
+    bodies = [(r.doc_id, (r.text or "").encode()) for r in docs.select("doc_id", "text").collect()]
     found = remove_repeated_text(spark, docs).collect()
-    assert len(found) == len(bodies) and {(r.id, r.n_bytes, bytes(r.kept)) for r in found} == wanted
+    assert len(found) == len(bodies) and {(r.id, r.n_bytes, bytes(r.kept)) for r in found} == without_repeated_strings(bodies)
     assert remove_repeated_text(spark, nothing).count() == 0
 
 
+def test_passage_in_very_many_surroundings(spark):
+    rng = random.Random(9)
+    passage = words(rng, 90)
+    texts = [f"{words(rng, 20)} {passage[rng.choice([0, 0, 7]):]} {words(rng, 20)}" for _ in range(2500)] + [f"{passage} the same end"] * 300
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    found = remove_repeated_text(spark, table).collect()
+    assert {(r.id, r.n_bytes, bytes(r.kept)) for r in found} == without_repeated_strings([(k, t.encode()) for k, t in enumerate(texts)])
+    together = _anchor_spots(table.selectExpr("doc_id AS key", "cast(text AS binary) AS text"), 4).where("compare").groupBy("anchor").count()
+    assert max((r["count"] for r in together.collect()), default=0) < 2000
+
+
 def test_suffix_order():
     rng = random.Random(3)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randint(0, 5))).encode() + b"c" * rng.randint(0, 60) for _ in range(300)]
