@@ -26,8 +26,10 @@ TRAINING_DOCS = 4000  # at most about so many labelled documents of each languag
 UNDETERMINED = "und"
 BITS = 12
 BLANK = 0x20
-REJECTED_OF_KNOWN = 0.0005
+TYPICAL = 0.95  # of a language's texts; the rest may be junk
+ENOUGH = 50  # texts to tell what is typical of a language
 MARGIN = 1.25
+SHORT = 5.0  # bits a character that chance may add to a text of one letter; less by the root of its length
 
 
 def letter_sequences(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,42 +126,45 @@ class LanguageModels:
             out[missing[seen]] += self.weights[order - 1][at[seen]]
         return out
 
-    def bits_per_character(self, texts: list[str]) -> np.ndarray:
-        """A row for each text, a column for each language; infinite for a text without letters."""
+    def bits_per_character(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each text, a column for each language, infinite for a text without letters; and the texts' lengths."""
+        sizes = np.zeros(len(texts), np.int64)
         out = np.full((len(texts), len(self.languages)), np.inf)
         for a, b in chunks(texts):
             keys, bounds = letter_sequences(texts[a:b], len(self.sequences))
             sums = np.zeros((len(keys) + 1, len(self.languages)))
             np.cumsum(self.log_probabilities(keys, len(self.sequences)), axis=0, out=sums[1:])
-            lengths = np.diff(bounds)
+            lengths = sizes[a:b] = np.diff(bounds)
             full = lengths > 0
             out[a:b][full] = -(sums[bounds[1:]] - sums[bounds[:-1]])[full] / lengths[full, None]
-        return out
+        return out, sizes
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and rejection of each text."""
-        bits = self.bits_per_character(texts)
+        bits, lengths = self.bits_per_character(texts)
         best = np.argmin(bits, axis=1)
         least = bits[np.arange(len(texts)), best]
         none = ~np.isfinite(least)
         with np.errstate(invalid="ignore"):
             score = 1 / np.exp(-self.sharpness * (bits - least[:, None])).sum(axis=1)
         score[none] = 0
-        rejected = none if self.most_bits is None else none | (least > self.most_bits[best])
+        rejected = none if self.most_bits is None else none | (least > self.most_bits[best] + SHORT / np.sqrt(np.maximum(lengths, 1)))
         return [UNDETERMINED if gone else self.languages[k] for k, gone in zip(best.tolist(), none.tolist(), strict=True)], score, rejected
 
     def calibrate(self, labels: np.ndarray, bits: np.ndarray) -> None:
         """Fits scores and rejection to labelled texts that were not used for counting.
 
-        Scores are as sharp as makes the labels most likely.  A text is rejected if it needs a
-        quarter more bits than all but a few of the labelled texts of its language do.
+        Scores are as sharp as makes the labels most likely.  A text is rejected if it needs over a
+        quarter more bits than a typical text of its language, and short texts somewhat more.  Texts
+        that another language's model fits better say nothing about their label's language.
         """
         margin = bits - bits.min(axis=1, keepdims=True)
         own = np.array([self.languages.index(x) for x in labels])
         loss = {s: np.mean(s * margin[np.arange(len(own)), own] + np.log(np.exp(-s * margin).sum(axis=1))) for s in np.geomspace(0.5, 64, 15).tolist()}
         self.sharpness = min(loss, key=loss.__getitem__)
-        everywhere = np.quantile(bits.min(axis=1), 1 - REJECTED_OF_KNOWN)
-        by_language = [np.quantile(x, 1 - REJECTED_OF_KNOWN) if len(x := bits[own == j, j]) >= 50 else everywhere for j in range(len(self.languages))]
+        agreed = margin[np.arange(len(own)), own] == 0
+        everywhere = np.quantile(bits[agreed].min(axis=1) if agreed.any() else bits.min(axis=1), TYPICAL)
+        by_language = [np.quantile(x, TYPICAL) if len(x := bits[agreed & (own == j), j]) >= ENOUGH else everywhere for j in range(len(self.languages))]
         self.most_bits = MARGIN * np.array(by_language)
 
 
@@ -194,7 +199,7 @@ def fit_language_models(labelled: DataFrame, id_column: str = "doc_id", text_col
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = models.bits_per_character(batch.column(1).to_pylist())
+            bits, _ = models.bits_per_character(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.tolist(), pa.list_(pa.float64()))], ["lang", "bits"])
 
     held = (rows if few else rows.where("part = 0")).select("lang", "text").mapInArrow(measure, "lang string, bits array<double>").toPandas()

@@ -13,7 +13,7 @@ import pytest
 
 from llm.encode import BatchEncoder
 from llm.exact_copies import drop_exact_copies, mark_exact_copies
-from llm.language_id import UNDETERMINED, fit_language_models, identify_languages
+from llm.language_id import UNDETERMINED, LanguageModels, fit_language_models, identify_languages
 from llm.mixing import mix_sources, training_order
 from llm.packing import pack, plan_sequences, token_pieces
 from llm.personal_data import Potentials, find_personal_data, fit_potentials, model_spans, rule_spans
@@ -155,6 +155,23 @@ def test_languages_of_texts_not_learned_from(docs, nothing):
     assert {r.lang_pred for r in identify_languages(docs, None, ["doc_id"]).collect()} == {UNDETERMINED}
 
 
+def test_one_mislabelled_text_does_not_set_the_limit():
+    bits = np.array([[2.0, 4.0]] * 800 + [[4.0, 2.0]] * 800 + [[7.2, 7.0]])
+    models = LanguageModels(["aa", "uu"], [], [], [], [])
+    models.calibrate(np.array(["aa"] * 800 + ["uu"] * 800 + ["aa"]), bits)
+    assert max(models.most_bits) < 3
+
+
+def test_mislabelled_texts_leave_rejection_on(spark):
+    rng = random.Random(10)
+    foreign = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(60))
+    rows = [(k, words(rng, 60, "aa" if k % 2 else "uu"), "aa" if k % 2 else "uu") for k in range(1000)]
+    rows += [(k, foreign([chr(0x4E00 + 9 * k % 4000 + i) for i in range(9)]), "aa") for k in range(1000, 1016)]  # made-up texts with a wrong label
+    models = fit_language_models(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert all(models.predict([foreign("wxqzvjh") for _ in range(50)])[2])
+    assert not any(models.predict([words(rng, n, lang) for n in (1, 2, 5, 60) for lang in VOWELS for _ in range(50)])[2])
+
+
 def test_components_of_similar_shingle_sets(spark, docs, nothing):
     rows = docs.select("doc_id", "text").where("doc_id is not null").collect()
     sets = []
