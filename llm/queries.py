@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.plans.storage import ensure_checkpoint_dir
+from llm.byte_tokens import decode_ids, encode_texts
 from llm.exact_copies import mark_exact_copies
+from llm.hash_tree import NEXT, OWN, hash_manifest, row_digest
 from llm.language_id import fit_language_models, identify_languages
 from llm.mixing import mix_sources
 from llm.packing import SEQUENCE_TOKENS, pack, token_pieces
 from llm.personal_data import KINDS, find_personal_data, fit_potentials
 from llm.repeated_text import remove_repeated_text
+from llm.running import group_total
 from llm.shingle_join import near_copies
 from llm.site_quality import fit_classifier, site_quality
 from llm.token_counts import prefix_token_counts
-
+from llm.vector_codes import compress_vectors
 from llm.vector_links import vector_links
 
 
@@ -110,3 +114,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     placed = docs.select("doc_id", "text").join(sites, F.col("doc_id") == F.col("page_of"), "left")
     return site_quality(placed, classifier).withColumnRenamed("id", "doc_id")
+
+
+def table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hash tree of the documents by language, and what its root becomes where a text was tampered with.
+
+    A third of the documents, picked by a checksum of the identifier, have their text put in lower case.
+    """
+    docs = read(spark, tables_dir, "documents")
+    leaf = lambda text: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, leaf(lower))
+    found = hash_manifest(spark, docs, ["doc_id"], leaf(F.col("text")), F.col("lang"), F.col("doc_id"), tampered)
+    siblings = F.replace(F.replace("proof", F.lit(OWN), F.lit("")), F.lit(NEXT), F.lit(""))
+    return found.select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight bytes, with the error of that and of all embeddings with its label."""
+    coded, codebooks = compress_vectors(spark, read(spark, tables_dir, "embeddings"), ["vec_id", "label"])
+    entries = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    flat = coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    digest = F.lit(hashlib.sha256(entries.encode()).hexdigest())
+    return group_total(flat, "label", "error", "label_error").select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token ids of every document under a byte-level vocabulary, and the bytes that they stand for."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    found = decode_ids(encode_texts(read(spark, tables_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return found.select(F.col("id").alias("doc_id"), F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

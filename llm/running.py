@@ -1,4 +1,4 @@
-"""Running totals within groups of any size, without gathering a group in one task."""
+"""Totals within groups of any size, without gathering a group in one task."""
 
 from __future__ import annotations
 
@@ -31,3 +31,18 @@ def running_total(rows: DataFrame, group: str, spread: Column, value: str, out:
     summed = cut.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
     joined = summed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_in")))
     return joined.withColumn(out, F.col("_start") + F.col("_within")).drop("_hash", "_bucket", "_place", "_within", "_group", "_in", "_sum", "_start")
+
+
+def group_total(rows: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Adds `out`: the sum of `value` over the rows of the same group; rows without one are a group too.
+
+    Groups with over a thousandth of all rows are at most a thousand.  Their totals go to every task,
+    so that none has to take in a whole group; the other groups are joined by their name.  Rows are
+    read twice, so they should come from a stored or checkpointed table.
+    """
+    totals = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(out), F.count(F.lit(1)).alias("_n")).checkpoint()
+    large = totals.agg(F.sum("_n")).first()[0] or 0
+    often = F.broadcast(totals.where(F.col("_n") * 1000 > large))
+    same = F.col(group).eqNullSafe(F.col("_group"))
+    rest = rows.join(often, same, "left_anti").join(totals, same)
+    return rows.join(often, same).unionByName(rest).drop("_group", "_n")
