@@ -28,6 +28,7 @@ BITS = 12
 BLANK = 0x20
 TYPICAL = 0.95  # of a language's texts; the rest may be junk
 ENOUGH = 50  # texts to tell what is typical of a language
+FEWEST = 50  # labelled texts of a language of which some are kept for calibration
 MARGIN = 1.25
 SHORT = 5.0  # bits a character that chance may add to a text of one letter; less by the root of its length
 
@@ -156,7 +157,9 @@ class LanguageModels:
 
         Scores are as sharp as makes the labels most likely.  A text is rejected if it needs over a
         quarter more bits than a typical text of its language, and short texts somewhat more.  Texts
-        that another language's model fits better say nothing about their label's language.
+        that another language's model fits better say nothing about their label's language.  Where a
+        language has few texts here, what is typical of all counts too; where it has none, nothing is
+        rejected.
         """
         margin = bits - bits.min(axis=1, keepdims=True)
         own = np.array([self.languages.index(x) for x in labels])
@@ -164,16 +167,20 @@ class LanguageModels:
         self.sharpness = min(loss, key=loss.__getitem__)
         agreed = margin[np.arange(len(own)), own] == 0
         everywhere = np.quantile(bits[agreed].min(axis=1) if agreed.any() else bits.min(axis=1), TYPICAL)
-        by_language = [np.quantile(x, TYPICAL) if len(x := bits[agreed & (own == j), j]) >= ENOUGH else everywhere for j in range(len(self.languages))]
-        self.most_bits = MARGIN * np.array(by_language)
+        self.most_bits = np.full(len(self.languages), np.inf)
+        for j in np.unique(own).tolist():
+            mine = bits[agreed & (own == j), j]
+            typical = np.quantile(mine, TYPICAL) if len(mine) else everywhere
+            self.most_bits[j] = MARGIN * (typical if len(mine) >= ENOUGH else max(typical, everywhere))
 
 
 def fit_language_models(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang", docs_per_language: int = TRAINING_DOCS, order: int = ORDER) -> LanguageModels | None:
     """Models of the languages in the labels; None where no labelled text has a letter.
 
     Of each language about `docs_per_language` documents are used, picked by a hash of their
-    identifier: four fifths are counted, the rest calibrates scores and rejection.  What reaches
-    the driver is bounded by that parameter.
+    identifier: four fifths are counted, the rest calibrates scores and rejection.  A language with
+    fewer than 50 texts needs all of them for counting.  What reaches the driver is bounded by that
+    parameter.
     """
     rows = labelled.select(F.xxhash64(labelled[id_column]).alias("spread"), labelled[label_column].alias("lang"), labelled[text_column].alias("text"))
     rows = rows.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
@@ -193,8 +200,8 @@ def fit_language_models(labelled: DataFrame, id_column: str = "doc_id", text_col
                     keys, n = np.unique(letter_sequences(own[a:b], order)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], ["lang", "sequence", "n"])
 
-    few = min(sizes.values()) < 50
-    counts = (rows if few else rows.where("part > 0")).select("lang", "text").mapInArrow(count, "lang string, sequence bigint, n bigint")
+    held_out = (F.col("part") == 0) & F.col("lang").isin([lang for lang, n in sizes.items() if n >= FEWEST])
+    counts = rows.where(~held_out).select("lang", "text").mapInArrow(count, "lang string, sequence bigint, n bigint")
     models = LanguageModels.fit(counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toPandas(), order)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +209,7 @@ def fit_language_models(labelled: DataFrame, id_column: str = "doc_id", text_col
             bits, _ = models.bits_per_character(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.tolist(), pa.list_(pa.float64()))], ["lang", "bits"])
 
-    held = (rows if few else rows.where("part = 0")).select("lang", "text").mapInArrow(measure, "lang string, bits array<double>").toPandas()
+    held = rows.where(held_out).select("lang", "text").mapInArrow(measure, "lang string, bits array<double>").toPandas()
     held = held[held["lang"].isin(models.languages)]
     if len(held):
         models.calibrate(held["lang"].to_numpy(), np.array(held["bits"].tolist()))
@@ -216,13 +223,16 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, carry: li
     texts are.  Only the text decides.
     """
     rows = docs.select(F.struct(*carry).alias("row"), docs[text_column].alias("text"))
+    carried = text_column in [c for c in carry if isinstance(c, str)]
     if models is None:
         return rows.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores, rejected = models.predict([t or "" for t in batch.column(1).to_pylist()])
+            texts = batch.column(0).field(text_column) if carried else batch.column(1)
+            languages, scores, rejected = models.predict([t or "" for t in texts.to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores), pa.array(rejected)], ["row", "lang_pred", "score", "rejected"])
 
     kind = rows.schema["row"].dataType.simpleString()
+    rows = rows.select("row") if carried else rows  # a text need not be sent twice
     return rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double, rejected boolean")

@@ -16,11 +16,12 @@ from itertools import chain
 import numpy as np
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 18
 CACHE_PIECES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_372_180_283
 
 
 @functools.cache
@@ -55,17 +56,25 @@ def chunks(texts: Sequence[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+@functools.lru_cache(maxsize=2)
+def _powers(bits: int, base: int, modulus: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a number and of its inverse."""
     out = []
-    for base in (_BASE, _BASE_INVERSE):
+    for factor in (base, pow(base, -1, modulus)):
         powers = np.ones(1 << bits, np.uint64)
         for k in range(bits):
-            powers[1 << k : 2 << k] = powers[: 1 << k] * np.uint64(pow(base, 1 << k, 1 << 64))
+            powers[1 << k : 2 << k] = powers[: 1 << k] * np.uint64(pow(factor, 1 << k, modulus))
+            if modulus == _PRIME:
+                powers[1 << k : 2 << k] = _rest(powers[1 << k : 2 << k])
         out.append(powers)
     return out[0], out[1]
 
 
+def _rest(values: np.ndarray) -> np.ndarray:
+    """Remainders by the prime; numpy divides faster than it takes remainders."""
+    return values - values // np.uint64(_PRIME) * np.uint64(_PRIME)
+
+
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """A well-spread 64-bit value for each 64-bit value."""
     x = values.astype(np.uint64) + np.uint64((salt * 0xD1B54A32D192ED03 + 0x9E3779B97F4A7C15) % (1 << 64))
@@ -83,11 +92,18 @@ def _symbol_values() -> np.ndarray:
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the symbols in each [start, end), whatever its position."""
-    up, down = _powers(max(21, int(len(symbols)).bit_length()))
+    """A 64-bit hash of the symbols in each [start, end), whatever its position.
+
+    It joins two sums over powers: modulo 2**64, where some long texts of two letters agree, and modulo a prime.
+    """
+    bits, values = max(18, int(len(symbols)).bit_length()), _symbol_values()[symbols]
     sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(_symbol_values()[symbols] * up[: len(symbols)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    up, down = _powers(bits, _PRIME_BASE, _PRIME)
+    np.cumsum(_rest((values >> np.uint64(33)) * up[: len(symbols)]), out=sums[1:])
+    by_prime = _rest(_rest(sums[ends] - sums[starts]) * down[starts])
+    up, down = _powers(bits, _BASE, 1 << 64)
+    np.cumsum(values * up[: len(symbols)], out=sums[1:])
+    return mix(((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)) ^ mix(by_prime))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -140,37 +156,47 @@ def split_runs(symbols: np.ndarray, classes: np.ndarray, text_starts: np.ndarray
 
 
 class PieceCache:
-    """Values (arrays of integers) of the pieces seen so far, looked up for whole batches."""
+    """Values (arrays of integers) of the pieces seen so far, looked up for whole batches.
+
+    Pieces are found by a hash and then compared, so two pieces never share a value by chance.
+    """
 
     def __init__(self, make: Callable[[list[str]], list[Sequence[int]]], dtype: type, most: int = CACHE_PIECES) -> None:
         self.make, self.dtype, self.most = make, dtype, most
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.where = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.keys, self.where, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         self.flat, self.used = np.zeros(1 << 16, self.dtype), 0
-        self.offsets, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
-
-    def _add(self, keys: np.ndarray, pieces: list[str]) -> None:
-        values = self.make(pieces)
-        lengths = np.fromiter(map(len, values), np.int64, len(values))
-        n, total = len(self.keys), int(lengths.sum())
+        self.text, self.text_used = np.zeros(1 << 16, np.uint32), 0
+        # Of each piece: where its value starts and how long it is, and the same of its text.
+        self.places = np.zeros((4, 1 << 14), np.int64)
+
+    def _store(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Makes and keeps the values of these pieces; returns their numbers."""
+        text = symbols.tobytes().decode("utf-32-le", "surrogatepass")
+        values = self.make([text[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)])
+        sizes, lengths = np.fromiter(map(len, values), np.int64, len(values)), ends - starts
+        total, symbols_total = int(sizes.sum()), int(lengths.sum())
         while self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while n + len(values) > len(self.offsets):
-            self.offsets, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.offsets, self.lengths))
+        while self.text_used + symbols_total > len(self.text):
+            self.text = np.concatenate([self.text, np.zeros_like(self.text)])
+        numbers = np.arange(self.count, self.count + len(values))
+        while self.count + len(values) > self.places.shape[1]:
+            self.places = np.concatenate([self.places, np.zeros_like(self.places)], axis=1)
         self.flat[self.used : self.used + total] = np.fromiter(chain.from_iterable(values), self.dtype, total)
-        self.lengths[n : n + len(values)] = lengths
-        self.offsets[n : n + len(values)] = self.used + np.cumsum(lengths) - lengths
-        self.used += total
-        at = np.searchsorted(self.keys, keys)
-        self.keys = np.insert(self.keys, at, keys)
-        self.where = np.insert(self.where, at, np.arange(n, n + len(keys)))
+        self.text[self.text_used : self.text_used + symbols_total] = symbols[ragged(starts, lengths)]
+        self.places[:, numbers] = self.used + np.cumsum(sizes) - sizes, sizes, self.text_used + np.cumsum(lengths) - lengths, lengths
+        self.used, self.text_used, self.count = self.used + total, self.text_used + symbols_total, self.count + len(values)
+        return numbers
 
     def look_up(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offset (into `flat`) and length of the value of each piece."""
-        if len(self.keys) > self.most:
+        if self.count > self.most:
             self.clear()
+        if not len(starts):
+            return starts, starts
         hashes, first, inverse = np.unique(span_hashes(symbols, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys):
             at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
@@ -178,8 +204,15 @@ class PieceCache:
         else:
             new = np.arange(len(hashes))
         if len(new):
-            a, b = starts[first[new]].tolist(), ends[first[new]].tolist()
-            text = symbols.tobytes().decode("utf-32-le", "surrogatepass")
-            self._add(hashes[new], [text[i:j] for i, j in zip(a, b, strict=True)])
-        found = self.where[np.searchsorted(self.keys, hashes)]
-        return self.offsets[found][inverse], self.lengths[found][inverse]
+            numbers, at = self._store(symbols, starts[first[new]], ends[first[new]]), np.searchsorted(self.keys, hashes[new])
+            self.keys, self.where = np.insert(self.keys, at, hashes[new]), np.insert(self.where, at, numbers)
+        found = self.where[np.searchsorted(self.keys, hashes)][inverse]
+        lengths = ends - starts
+        others = self.places[3, found] != lengths
+        same = np.where(others, 0, lengths)
+        differ = symbols[ragged(starts, same)] != self.text[ragged(self.places[2, found], same)]
+        if differ.any():
+            others[np.repeat(np.arange(len(same)), same)[differ]] = True
+        if others.any():  # other pieces with the same hash
+            found[others] = self._store(symbols, starts[others], ends[others])
+        return self.places[0, found], self.places[1, found]

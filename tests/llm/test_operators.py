@@ -11,12 +11,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from llm import pieces
 from llm.encode import BatchEncoder
 from llm.exact_copies import drop_exact_copies, mark_exact_copies
 from llm.language_id import UNDETERMINED, LanguageModels, fit_language_models, identify_languages
 from llm.mixing import mix_sources, training_order
 from llm.packing import pack, plan_sequences, token_pieces
 from llm.personal_data import Potentials, find_personal_data, fit_potentials, model_spans, rule_spans
+from llm.pieces import code_points, span_hashes
 from llm.queries import document_quality
 from llm.repeated_text import _anchor_spots, remove_repeated_text
 from llm.shingle_join import near_copies, one_of_each_group
@@ -296,3 +298,35 @@ def test_every_form_of_page_address_names_its_site(spark, scratch):
         table.write.parquet(os.path.join(scratch, f"{name}.parquet"))
     found = {r.doc_id: r.site_score for r in document_quality(spark, scratch).collect()}
     assert all((found[k] > found[99]) if good(k) else (found[k] < found[99]) for k in range(80))
+
+
+def alternating(letters: str, times: int) -> str:
+    """Made-up words whose sums over powers agree modulo 2**64 when the two letters are swapped."""
+    word = letters
+    for _ in range(times):
+        word += word.translate(str.maketrans(letters, letters[::-1]))
+    return word
+
+
+def test_pieces_with_equal_hashes_keep_their_own_values(monkeypatch):
+    swapped = [alternating("ab", 10), alternating("ba", 10)]
+    symbols = code_points("".join(swapped))
+    one, other = span_hashes(symbols, np.array([0, 2048]), np.array([2048, 4096]))
+    assert one != other
+    monkeypatch.setattr(pieces, "span_hashes", lambda symbols, starts, ends: (ends - starts).astype(np.uint64) % np.uint64(3))
+    encoder, counter = BatchEncoder(tokenizer("byte_bpe_50k.json")), PrefixCounter(tokenizer("word_bpe_49k.json"))
+    for text in [*swapped, "one two six ten eleven", "two one ten six twelve"]:
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert counter.steps([text])[0].sum(dtype=np.int64) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_small_language_does_not_change_the_others_limits(spark):
+    rng = random.Random(12)
+    rows = [(k, words(rng, 60, "aa"), "aa") for k in range(600)]
+    small = [(1000 + k, words(rng, 60, "uu"), "uu") for k in range(5)]
+    schema = "doc_id bigint, text string, lang string"
+    alone = fit_language_models(spark.createDataFrame(rows, schema))
+    both = fit_language_models(spark.createDataFrame(rows + small, schema))
+    assert both.languages == ["aa", "uu"] and both.most_bits[0] == pytest.approx(alone.most_bits[0])
+    languages, _, rejected = both.predict([words(rng, 60, "uu") for _ in range(20)])
+    assert set(languages) == {"uu"} and not any(rejected)
