@@ -17,7 +17,7 @@ import numpy as np
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 CHUNK_CHARS = 1 << 18
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 300_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PRIME = (1 << 31) - 1

@@ -11,7 +11,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from llm import pieces
+from llm import components, pieces
+from llm.components import connected_components
 from llm.encode import BatchEncoder
 from llm.exact_copies import drop_exact_copies, mark_exact_copies
 from llm.language_id import UNDETERMINED, LanguageModels, fit_language_models, identify_languages
@@ -330,3 +331,14 @@ def test_small_language_does_not_change_the_others_limits(spark):
     assert both.languages == ["aa", "uu"] and both.most_bits[0] == pytest.approx(alone.most_bits[0])
     languages, _, rejected = both.predict([words(rng, 60, "uu") for _ in range(20)])
     assert set(languages) == {"uu"} and not any(rejected)
+
+
+@pytest.mark.parametrize("few", [0, 50, 10_000])
+def test_components_of_chains_stars_and_rings(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
+    links = [(k, k + 1) for k in range(300)] + [(1000, k) for k in range(1001, 1200)] + [(k, 2000 + (k + 1) % 50) for k in range(2000, 2050)] + [(5000, 5000)]
+    found = connected_components(spark, spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    names = {r.node: r.component for r in found}
+    assert len(found) == len(names) == 301 + 200 + 50
+    for own in (range(301), range(1000, 1200), range(2000, 2050)):
+        assert len({names[k] for k in own}) == 1 and names[own[0]] in own
