@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barwise.functions.rounding import clean_double, round_prices
 from barwise.functions.timeconv import day_start, to_exchange_time, trade_date
 
+CHECKED = "week52_high_confidence"  # every bar that a refresh has written has this indicator
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
 # Run date of the reference data set and the length of the daily fetch window.
@@ -130,9 +131,17 @@ def fetched_daily_bars(quotes: DataFrame, as_of=DEFAULT_AS_OF, months: int = DEF
 def history_filter(history: DataFrame) -> DataFrame:
     """Stored bars whose close is present and positive; NaN elsewhere becomes null.
 
-    Values are not rounded and nothing else is checked.
+    Values are not rounded and nothing else is checked.  Rows with indicators
+    were written by a refresh, which had checked them: a quote of 0.004 is
+    valid and stored as 0.00.
     """
     close = clean_double("close")
+    if CHECKED in history.columns:
+        known = F.col(CHECKED).isNotNull()
+        return history.filter(known | (close > 0)).select(
+            "ticker", "date", *[clean_double(c).alias(c) for c in PRICE_COLUMNS],
+            F.col("volume").cast("bigint").alias("volume"), clean_double("adj_close").alias("adj_close"),
+        )
     return history.filter(F.col("close") > 0).select(  # in this plain form the scan can use it; NaN passes here
         "ticker",
         "date",

@@ -17,11 +17,12 @@ Cost and precision notes:
   would also re-aggregate up to 200 rows for every row.
 * Bollinger bands keep a 20-row sliding frame for ``stddev_pop`` only: the
   running-sum form of a variance cancels catastrophically on flat series.
-* The 52-week high has no subtractive form, so it is built by doubling:
-  the maximum over 2k rows is the larger of two overlapping k-row maxima
-  (a lag apart), so 252 rows take eight lags, O(log n) per row instead of
-  re-scanning 252 rows for every row.  Its count of non-null highs is a
-  running count minus its lag.
+* The 52-week high has no subtractive form.  In the indicator table the
+  smoothing sweep, which holds each ticker's rows in order anyway, keeps the
+  largest of the last 252 highs as it goes.  On its own it is built by doubling,
+  without Python: the maximum over 2k rows is the larger of two overlapping
+  k-row maxima (a lag apart), so 252 rows take eight lags.  Its count of
+  non-null highs is then a running count minus its lag.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.rounding import round_indicators, round_prices
-from barwise.operators.smoothing import Previous, Smoothing, smooth_per_ticker, span_alpha
+from barwise.operators.smoothing import Previous, Smoothing, Trailing, smooth_per_ticker, span_alpha
 from barwise.sources.tables import BASE_COLUMNS, INDICATOR_COLUMNS
 
 SMA_PERIODS = (5, 25, 75, 200)
@@ -117,7 +118,6 @@ def window_parts(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
         F.row_number().over(by_date()).alias("_rn"),
         F.count(F.lit(1)).over(_whole()).alias("_rows"),
     )
-    b = with_trailing_count(with_trailing_max(b, "high", WEEK52_ROWS, "_w52_max"), "high", WEEK52_ROWS, "_w52_n")
     means = [_exact_mean_hundredths(n).alias(f"_mean{n}") for n in sorted(set(periods) | {BOLLINGER_ROWS})]
     b = b.select("*", *means)
     b = b.select("*", *[_round_hundredths(F.col(f"_mean{n}")).alias(f"ma{n}") for n in periods])
@@ -157,6 +157,9 @@ SMOOTHING_STEPS = (
 )
 
 
+WEEK52_STEPS = (Trailing("_w52_max", "high", WEEK52_ROWS, "max"), Trailing("_w52_n", "high", WEEK52_ROWS, "count"))
+
+
 def rsi_value(avg_gain: Column, avg_loss: Column) -> Column:
     """``100 - 100 / (1 + G / L)``, rounded; 50 in warm-up, when L is 0 or when undefined."""
     rs = F.try_divide(avg_gain, avg_loss)
@@ -199,10 +202,10 @@ def indicator_frame(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parts = window_parts(bars.select(*BASE_COLUMNS))
     needed = set(BASE_COLUMNS) | {
         "ma5", "ma25", "ma75", "ma200", "px", "_gain", "_loss", "_tr", f"_mean{BOLLINGER_ROWS}", "_bb_std",
-        "_w52_max", "_w52_n", "_rn",
+        "_rn",
     } | (set(keep) - {"_prev_hist"})
     parts = parts.select(*[c for c in parts.columns if c in needed])
-    smoothed = smooth_per_ticker(parts, SMOOTHING_STEPS, order_col="date")
+    smoothed = smooth_per_ticker(parts, (*SMOOTHING_STEPS, *WEEK52_STEPS), order_col="date")
     helpers = [prev_macd_hist().alias(c) if c == "_prev_hist" else F.col(c) for c in keep]
     return smoothed.select(*BASE_COLUMNS, *_indicator_columns(), *helpers)
 

@@ -65,6 +65,16 @@ class Previous:
     source: str | tuple[str, str]
 
 
+@dataclass(frozen=True)
+class Trailing:
+    """The largest value (``max``) or the number of values (``count``) of ``source`` among the key's last ``rows`` rows; nulls are skipped."""
+
+    output: str
+    source: str
+    rows: int
+    what: str
+
+
 def span_alpha(span: int) -> float:
     """Smoothing factor of an exponential average over ``span`` periods: 2 / (span + 1)."""
     return 2.0 / (span + 1.0)
@@ -72,7 +82,7 @@ def span_alpha(span: int) -> float:
 
 def smooth_per_ticker(
     rows: DataFrame,
-    steps: tuple[Smoothing | Previous, ...] | list[Smoothing | Previous],
+    steps: tuple[Smoothing | Previous | Trailing, ...] | list[Smoothing | Previous | Trailing],
     order_col: str,
     key: str = "ticker",
 ) -> DataFrame:
@@ -85,6 +95,8 @@ def smooth_per_ticker(
     plan = [
         (s.output, s.source, float(s.alpha), int(s.min_periods))
         if isinstance(s, Smoothing)
+        else (s.output, s.source, s.what, s.rows)
+        if isinstance(s, Trailing)
         else (s.output, s.source, None, None)
         for s in steps
     ]
@@ -107,9 +119,12 @@ def smooth_per_ticker(
             by_key = values.groupby(codes, sort=False)
             if alpha is None:
                 series[output] = by_key.shift(1)
+                continue
+            if isinstance(alpha, str):
+                swept = by_key.rolling(min_periods, min_periods=0 if alpha == "count" else 1).agg(alpha)
             else:
-                smoothed = by_key.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
-                series[output] = smoothed.reset_index(level=0, drop=True).sort_index()
+                swept = by_key.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
+            series[output] = swept.reset_index(level=0, drop=True).sort_index()
         table = table.select(columns)
         for output in added:
             table = table.append_column(output, pa.array(series[output].to_numpy(), pa.float64(), from_pandas=True))

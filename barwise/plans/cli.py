@@ -1,6 +1,7 @@
 """Command-line runner for the jobs and queries.
 
     python -m barwise.plans.cli daily-refresh --tables DIR --history PATH --summary PATH
+    python -m barwise.plans.cli csv-refresh --tables DIR --history FOLDER --summary FILE
     python -m barwise.plans.cli intraday-refresh --tables DIR --snapshot PATH
     python -m barwise.plans.cli query latest_summary --tables DIR --out PATH [--format csv]
 
@@ -18,14 +19,15 @@ from pyspark.sql import SparkSession
 
 from barwise.operators.cleaning import DEFAULT_INTRADAY_DAYS
 from barwise.plans import jobs, queries
+from barwise.plans.csv_jobs import run_csv_refresh
 from barwise.plans.storage import replace_table
 from barwise.sources.tables import read_table
-from barwise.sources.watchlist import read_watchlist_text
+from barwise.sources.watchlist import DEFAULT_TICKERS, read_watchlist_text
 
 
 def _watchlist(spark: SparkSession, args):
     if args.watchlist_file:
-        return read_watchlist_text(spark, args.watchlist_file)
+        return read_watchlist_text(spark, args.watchlist_file, DEFAULT_TICKERS)
     return read_table(spark, args.tables, "watchlist_lines")
 
 
@@ -43,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--quarantine", help="where rejected quotes are kept, with the check they fail")
     daily.add_argument("--summaries", help="where each run's summary is kept under its run date")
 
+    in_csv = sub.add_parser("csv-refresh", help="the same for history kept as one CSV file per ticker")
+    in_csv.add_argument("--tables", required=True, help="folder with daily_quotes (and watchlist_lines) tables")
+    in_csv.add_argument("--history", required=True, help="folder of <ticker>.csv files")
+    in_csv.add_argument("--summary", required=True, help="the CSV file of the latest summary")
+    in_csv.add_argument("--watchlist-file", help="a watchlist text file; ten large companies if it does not exist")
+    in_csv.add_argument("--as-of", type=dt.date.fromisoformat, help="run date, YYYY-MM-DD; by default today in Tokyo")
+
     intraday = sub.add_parser("intraday-refresh", help="replace each listed ticker's 15-minute snapshot")
     intraday.add_argument("--tables", required=True, help="folder with intraday_quotes (and watchlist_lines)")
     intraday.add_argument("--snapshot", required=True, help="the snapshot store, partitioned by ticker")
@@ -67,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, _watchlist(spark, args), read_table(spark, args.tables, "daily_quotes"),
             args.history, args.summary, args.as_of, quarantine_path=args.quarantine, summaries_path=args.summaries,
         )
+    elif args.command == "csv-refresh":
+        run_csv_refresh(spark, _watchlist(spark, args), read_table(spark, args.tables, "daily_quotes"), args.history, args.summary, args.as_of)
     elif args.command == "intraday-refresh":
         if args.seed_from_tables:
             jobs.seed_store(read_table(spark, args.tables, "intraday_snapshot"), args.snapshot, "datetime")

@@ -24,11 +24,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.operators import cleaning, merge
+from barwise.operators import adjustment, cleaning, merge
 from barwise.operators.coverage import intraday_load_coverage
 from barwise.operators.indicators import indicator_frame
 from barwise.operators.summary import SUMMARY_BARS, summary_columns
@@ -39,7 +38,7 @@ from barwise.plans.storage import (
     replace_table,
     sub_path,
 )
-from barwise.plans.versioned import current_index, read_versioned, replace_tickers
+from barwise.plans.versioned import current_index, publish_table, read_published, read_versioned, replace_tickers
 from barwise.sources.tables import (
     BASE_COLUMNS,
     DAILY_BARS,
@@ -84,10 +83,10 @@ def read_history_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def listed_history(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
-    """The stored bars and indicators of listed tickers; a row without a positive close is no bar."""
+    """The stored bars and indicators of listed tickers; a row that no refresh has checked needs a positive close."""
     stored = read_versioned(spark, path, HISTORY_STORE)
     stored = _empty(spark, HISTORY_STORE) if stored is None else stored
-    usable = F.nanvl("close", F.lit(0.0)) > 0
+    usable = (F.nanvl("close", F.lit(0.0)) > 0) | F.col(cleaning.CHECKED).isNotNull()
     return stored.where(usable).join(listed, "ticker", "left_semi").select(*BASE_COLUMNS, *INDICATOR_COLUMNS)
 
 
@@ -156,8 +155,8 @@ def run_daily_refresh(
     scope = listed
     if quoted_tickers_only:
         scope = listed.join(quotes.select("ticker").distinct(), "ticker", "left_semi")
-    stored = read_history_store(spark, history_path)
-    merged = merged_history(stored, quotes, scope, as_of)
+    stored = read_versioned(spark, history_path, HISTORY_STORE)
+    merged = merged_history(_empty(spark, DAILY_BARS) if stored is None else stored, quotes, scope, as_of)
     frame = indicator_frame(merged, keep=("_prev_close", "_rn", "_rows")).checkpoint(eager=True)
 
     if quarantine_path is not None:
@@ -177,7 +176,7 @@ def run_daily_refresh(
             kept = previous.join(scope, "ticker", "left_anti")
             summary = kept.unionByName(summary).checkpoint(eager=True)
     if not summary.isEmpty():
-        replace_table(summary.orderBy("ticker", "date"), summary_path)
+        publish_table(summary.orderBy("ticker", "date"), summary_path)
     if summaries_path is not None:
         replace_partitions(summary.withColumn("run_date", F.lit(as_of)), summaries_path, "run_date", ["ticker", "date"])
 
@@ -190,12 +189,8 @@ def run_daily_refresh(
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
     """The published summary, or None when nothing has been published yet."""
-    try:
-        return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return None
+    published = read_published(spark, path)
+    return None if published is None else published.select(*SUMMARY_COLUMNS)
 
 
 def daily_refresh_from_tables(spark: SparkSession, tables_dir: str, as_of=cleaning.DEFAULT_AS_OF) -> DailyRefresh:
@@ -236,6 +231,37 @@ def daily_summaries_from_tables(spark: SparkSession, tables_dir: str, last_run:
     return read_summaries(spark, summaries_path)
 
 
+def run_adjustment_restate(
+    spark: SparkSession, quotes: DataFrame, history_path: str, summary_path: str, as_of: dt.date | None = None
+) -> DailyRefresh:
+    """Bring the store's adjusted closes up to date, with all indicators and the published summary.
+
+    A repair for all tickers, listed or not: no dates are added, and nothing but adjusted closes and
+    what follows from them changes.  A second run changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = read_versioned(spark, history_path, HISTORY_STORE)
+    known = cleaning.history_filter(_empty(spark, HISTORY_STORE) if stored is None else stored)
+    fetched = adjustment.fetched_adjustments(quotes, as_of or exchange_today())
+    bars = adjustment.restated_adjustments(known, fetched)
+    frame = indicator_frame(bars, keep=("_prev_close", "_rn", "_rows")).checkpoint(eager=True)
+    replace_tickers(spark, frame.select(*BASE_COLUMNS, *INDICATOR_COLUMNS), history_path, ["date"], clustered=True)
+    latest = frame.filter(F.col("_rn") > F.col("_rows") - F.lit(SUMMARY_BARS)).select(*summary_columns()).select(*SUMMARY_COLUMNS)
+    if not latest.isEmpty():
+        publish_table(latest.orderBy("ticker", "date"), summary_path)
+    rewritten = read_versioned(spark, history_path, HISTORY_STORE)
+    rewritten = (_empty(spark, HISTORY_STORE) if rewritten is None else rewritten).where(F.col(cleaning.CHECKED).isNotNull())
+    return DailyRefresh(rewritten.select(*BASE_COLUMNS, *INDICATOR_COLUMNS), latest, history_path, summary_path)
+
+
+def run_split_adjustment(spark: SparkSession, stored: DataFrame, quotes: DataFrame, adjusted_path: str, as_of: dt.date | None = None) -> DataFrame:
+    """Keep the stored history on today's share basis in a table of its own; the stored one is only read."""
+    fetched = adjustment.fetched_adjustments(quotes, as_of or exchange_today())
+    replace_tickers(spark, adjustment.split_adjusted_history(cleaning.history_filter(stored), fetched), adjusted_path, ["date"])
+    adjusted = read_versioned(spark, adjusted_path, HISTORY_STORE)
+    return adjusted.select(*[c for c in [*BASE_COLUMNS, *INDICATOR_COLUMNS] if c != "adj_close"])
+
+
 # ---------------------------------------------------------------------------
 # Intraday
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from barwise.functions.rounding import round_indicators as _round_indicators
 from barwise.functions.rounding import round_prices as _round_prices
 from barwise.functions.timeconv import to_exchange_time as _to_exchange_time
 from barwise.functions.timeconv import trade_date as _trade_date
-from barwise.operators import cleaning, indicators, market, merge, screens, summary
+from barwise.operators import adjustment, cleaning, indicators, market, merge, screens, summary
 from barwise.operators import bars as bar_ops
 from barwise.operators import coverage
 from barwise.plans import jobs, storage
@@ -341,6 +341,29 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.daily_refresh_from_tables(spark, tables_dir).history
 
 
+def adjustment_restate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after its adjusted closes were brought up to date."""
+    run = storage.new_run_dir(spark, "adjustment-restate")
+    history_path = storage.sub_path(run, "history")
+    jobs.seed_store(read_table(spark, tables_dir, "daily_history"), history_path, "date")
+    quotes = read_table(spark, tables_dir, "daily_quotes")
+    result = jobs.run_adjustment_restate(spark, quotes, history_path, storage.sub_path(run, "summary"), cleaning.DEFAULT_AS_OF)
+    return result.history.select(*BASE_COLUMNS)
+
+
+def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history on today's share basis, kept as a table of its own."""
+    path = storage.sub_path(storage.new_run_dir(spark, "split-adjusted"), "history")
+    stored, quotes = (read_table(spark, tables_dir, name) for name in ("daily_history", "daily_quotes"))
+    return jobs.run_split_adjustment(spark, stored, quotes, path, cleaning.DEFAULT_AS_OF)
+
+
+def signal_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices moved after each kind of signal, over the whole stored history."""
+    fetched = adjustment.fetched_adjustments(read_table(spark, tables_dir, "daily_quotes"))
+    return market.signal_scorecard(adjustment.split_adjusted_history(stored_bars(spark, tables_dir), fetched))
+
+
 def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.daily_summaries_from_tables(spark, tables_dir)
 

@@ -175,6 +175,52 @@ SELECT ticker, stored_rows::BIGINT AS stored_rows, fetched_rows::BIGINT AS fetch
 FROM c
 """
 
+_FETCHED_ADJUSTMENTS = f"""
+SELECT ticker, date, fetched FROM (
+  SELECT ticker, CAST(ts AS DATE) AS date, {_price('adj_close')} AS fetched,
+    row_number() OVER (PARTITION BY ticker, CAST(ts AS DATE) ORDER BY seq) AS rn
+  FROM daily_quotes WHERE {_ALL_PRICES} AND close > 0 AND open > 0)
+WHERE rn = 1 AND fetched > 0 AND date BETWEEN {_WINDOW_START} AND {_WINDOW_END}
+"""
+
+_RATED = f"""
+SELECT s.*, f.fetched, CASE WHEN s.adj_close > 0 THEN f.fetched / s.adj_close END AS ratio
+FROM ({HISTORY_FILTER}) s LEFT JOIN ({_FETCHED_ADJUSTMENTS}) f ON s.ticker = f.ticker AND s.date = f.date
+"""
+
+ADJUSTMENT_RESTATE = f"""
+WITH r AS MATERIALIZED ({_RATED})
+SELECT ticker, date, open, high, low, close, volume, coalesce(fetched, {_price('adj_close * k')}) AS adj_close FROM (
+  SELECT *, coalesce((SELECT arg_min(l.ratio, l.date) FROM r l
+    WHERE l.ticker = r.ticker AND l.date > r.date AND l.ratio IS NOT NULL), 1.0) AS k FROM r)
+"""
+
+
+def _closest(source: str, value: str, basis: str, name: str) -> str:
+    """Adds the `value` of the row itself, or of the closest earlier or later row that has one, by the ratio of `basis`."""
+    near = lambda side: f"greatest(x.{basis} / {side}.{basis}, {side}.{basis} / x.{basis})"
+    return f"""
+SELECT x.* EXCLUDE (before, after), coalesce(x.{value},
+    CASE WHEN b.{value} IS NOT NULL AND (a.{value} IS NULL OR coalesce({near('b')} < {near('a')}, false)) THEN b.{value} ELSE a.{value} END,
+    1.0) AS {name}
+FROM (
+  SELECT *, max(CASE WHEN {value} IS NOT NULL THEN date END) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+    min(CASE WHEN {value} IS NOT NULL THEN date END) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after
+  FROM {source}) x
+LEFT JOIN {source} b ON b.ticker = x.ticker AND b.date = x.before
+LEFT JOIN {source} a ON a.ticker = x.ticker AND a.date = x.after
+"""
+
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH rated AS MATERIALIZED ({_RATED}),
+scaled AS (SELECT *, coalesce(fetched, {_price('adj_close * k')}) AS adj FROM ({_closest('rated', 'ratio', 'adj_close', 'k')})),
+own AS MATERIALIZED (SELECT *, CASE WHEN adj > 0 THEN adj / close END AS own FROM scaled)
+SELECT ticker, date, {_price('open * f')} AS open, {_price('high * f')} AS high, {_price('low * f')} AS low,
+  CASE WHEN adj > 0 THEN {_price('adj')} ELSE {_price('close * f')} END AS close, volume, NULL::DOUBLE AS adj_close
+FROM ({_closest('own', 'own', 'close', 'f')})
+"""
+
 # ---------------------------------------------------------------------------
 # Window indicators over a bars relation
 # ---------------------------------------------------------------------------
@@ -372,6 +418,34 @@ SELECT s.ticker, s.date, s.entry_price, s.stop_price, s.target_price,
 FROM signals s LEFT JOIN exits e USING (ticker, rn) LEFT JOIN bars b ON b.ticker = s.ticker AND b.rn = e.exit_rn
 """
 
+_ADJUSTED_IND = indicators_sql(SPLIT_ADJUSTED_BARS)
+SPLIT_ADJUSTED_HISTORY = f"SELECT {_BASE.replace(', adj_close', '')}, {_IND} FROM ({_ADJUSTED_IND})"
+
+SIGNAL_SCORECARD = f"""
+WITH bars AS MATERIALIZED (SELECT * FROM ({SPLIT_ADJUSTED_HISTORY})),
+marked AS (
+  SELECT *, row_number() OVER w AS rn, lag(macd_hist) OVER w AS before, {_DIVERGENCE} AS gap
+  FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+signals AS (
+  SELECT ticker, rn, 'any' AS signal FROM marked
+  UNION ALL SELECT ticker, rn, 'golden_cross' FROM marked WHERE macd_hist > 0 AND before < 0
+  UNION ALL SELECT ticker, rn, 'perfect_order' FROM marked WHERE close > ma25 AND ma25 > ma75 AND ma75 > ma200
+  UNION ALL SELECT ticker, rn, 'rsi_overbought' FROM marked WHERE rsi14 >= 70
+  UNION ALL SELECT ticker, rn, 'rsi_oversold' FROM marked WHERE rsi14 <= 30
+  UNION ALL SELECT ticker, rn, 'div_overheated' FROM marked WHERE gap >= 5
+  UNION ALL SELECT ticker, rn, 'div_oversold' FROM marked WHERE gap <= -5),
+moves AS (
+  SELECT a.ticker, a.rn, h.horizon, (b.close / a.close - 1) * 100 AS pct
+  FROM marked a, (VALUES (5), (25), (75)) h(horizon) JOIN marked b ON b.ticker = a.ticker AND b.rn = a.rn + h.horizon
+  WHERE a.close <> 0)
+SELECT s.signal, h.horizon, count(m.pct) AS signals, avg(m.pct) AS mean_return_pct,
+  avg(CASE WHEN m.pct > 0 THEN 100.0 WHEN m.pct IS NOT NULL THEN 0.0 END) AS win_pct
+FROM (VALUES ('any'), ('golden_cross'), ('perfect_order'), ('rsi_overbought'), ('rsi_oversold'), ('div_overheated'), ('div_oversold')) s(signal)
+CROSS JOIN (VALUES (5), (25), (75)) h(horizon)
+LEFT JOIN signals g ON g.signal = s.signal LEFT JOIN moves m ON m.ticker = g.ticker AND m.rn = g.rn AND m.horizon = h.horizon
+GROUP BY ALL
+"""
+
 GOLDEN_CROSS = f"""
 SELECT ticker, date, macd_hist, prev_macd_hist FROM (
   SELECT ticker, date, macd_hist, lag(macd_hist) OVER (PARTITION BY ticker ORDER BY date) AS prev_macd_hist
@@ -612,6 +686,9 @@ REFERENCE_SQL = {
     "golden_cross": GOLDEN_CROSS,
     "market_breadth": MARKET_BREADTH,
     "signal_backtest": SIGNAL_BACKTEST,
+    "adjustment_restate": ADJUSTMENT_RESTATE,
+    "split_adjusted_history": SPLIT_ADJUSTED_HISTORY,
+    "signal_scorecard": SIGNAL_SCORECARD,
     "last_n_bars": LAST_N_BARS,
     "latest_summary": LATEST_SUMMARY,
     "recent_bars": RECENT_BARS,

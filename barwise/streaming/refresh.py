@@ -15,12 +15,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barwise.functions.timeconv import to_exchange_time
 from barwise.operators import cleaning, merge
 from barwise.plans import jobs
 from barwise.plans.storage import sub_path
-from barwise.plans.versioned import replace_tickers
+from barwise.plans.versioned import read_versioned, replace_tickers
 from barwise.sources.tables import INTRADAY_QUOTES
 from barwise.sources.watchlist import listed_tickers
 
@@ -62,6 +64,13 @@ def start_daily_refresh_stream(
     return _start(quotes, apply_batch, checkpoint_path, available_now, processing_time)
 
 
+def last_quotes(quotes: DataFrame, days: int = cleaning.DEFAULT_INTRADAY_DAYS) -> DataFrame:
+    """One quote for each bar of a ticker's last ``days`` dates: the last valid arrival, or the last one if none is valid."""
+    window = cleaning.intraday_quote_window(quotes, days).withColumn("_bar", to_exchange_time("bar_time"))
+    place = F.struct(cleaning.intraday_reject_reason().isNull(), "seq")
+    return window.groupBy("ticker", "_bar").agg(F.max_by(F.struct(*quotes.columns), place).alias("quote")).select("quote.*")
+
+
 def start_intraday_refresh_stream(
     spark: SparkSession,
     quotes: DataFrame,
@@ -75,22 +84,24 @@ def start_intraday_refresh_stream(
 ) -> StreamingQuery:
     """Keep each listed ticker's 15-minute snapshot current as quotes stream in.
 
-    Each batch is appended to a log of received quotes (one folder per batch
-    id, replaced on replay).  The tickers it touches are then recomputed from
-    all quotes received for them so far, exactly as the batch job would: new
-    bars on each ticker's own last ``days`` dates replace its snapshot, and a
-    ticker without new bars gets its rows from ``previous_snapshot`` back (or
-    none, if it had none there).
+    Of the quotes received so far, only those that can still matter are kept, in a store by ticker:
+    for each bar of a ticker's own last ``days`` dates its last valid quote, or its last one.  A
+    date that has left these days never comes back, since later quotes only add dates.  A batch
+    joins what is kept of the tickers it touches, and the batch job's rules are applied to that:
+    new bars replace a ticker's snapshot, and a ticker without new bars gets its rows from
+    ``previous_snapshot`` back (or none, if it had none there).  So the work of a batch depends on
+    its tickers, not on how many batches came before, and repeating one changes nothing.
     """
-    received_path = sub_path(work_path, "received")
-    snapshot_path = sub_path(work_path, "snapshot")
+    kept_path, snapshot_path = sub_path(work_path, "kept"), sub_path(work_path, "snapshot")
     listed = listed_tickers(watchlist_lines)
     columns = [c.split(" ")[0] for c in INTRADAY_QUOTES.split(", ")]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sub_path(received_path, f"batch_id={batch_id}"))
         touched = listed.join(batch.select("ticker").distinct(), "ticker", "left_semi")
-        received = spark.read.parquet(received_path).select(*columns).join(touched, "ticker", "left_semi")
+        known, received = read_versioned(spark, kept_path, INTRADAY_QUOTES), batch.select(*columns)
+        if known is not None:
+            received = received.unionByName(known.select(*columns))
+        received = last_quotes(received.join(touched, "ticker", "left_semi").select(*columns), days).checkpoint(eager=True)
         new = jobs.intraday_new_bars(received, touched, days)
         restored = previous_snapshot.join(touched, "ticker", "left_semi").join(
             new.select("ticker").distinct(), "ticker", "left_anti"
@@ -100,6 +111,7 @@ def start_intraday_refresh_stream(
         emptied = touched.join(rows.select("ticker").distinct(), "ticker", "left_anti").join(
             stored.select("ticker").distinct(), "ticker", "left_semi"
         )
+        replace_tickers(spark, received, kept_path, ["seq"])
         replace_tickers(spark, rows, snapshot_path, ["datetime"], emptied=emptied)
 
     return _start(quotes, apply_batch, checkpoint_path, available_now, processing_time)

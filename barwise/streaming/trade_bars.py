@@ -1,35 +1,31 @@
 """15-minute bars maintained from a stream of trades.
 
-The stream drops re-delivered copies by trade id (streaming deduplication
-keeps the ids it has seen in the state store), ignores trades without price
-or size, and keeps one aggregate per ``(ticker, bar)`` in state.  No
-watermark is set, so a trade arriving hours late still updates its bar.
+Each micro-batch of trades is appended to a log with one folder for each bar
+interval.  The intervals it touches, and no others, are then computed anew from
+their part of the log, as the batch job would, and replace that part of the bars.
 
-Each micro-batch emits the bars it changed, with their full current values
-(update mode).  The sink writes them under ``updates/batch_id=<n>``,
-replacing that folder if a batch is replayed after a failure, so a restart
-neither loses nor double-counts a trade.  The current bars are the latest
-version of each bar across batches (:func:`current_bars`); compacting old
-batches into one table is a plain rewrite of that result.
+So no state is kept in memory or grows with the trades seen.  A trade that arrives
+days late goes to its own interval and changes that bar.  A re-delivered trade is an
+exact copy, so it lies in the same interval and counts once, whenever it comes.
 
-State sizes: the bar state grows with the number of bars (tickers x bars
-per day x days), not with trades.  The dedup state holds every trade id
-seen; at large volumes run it on the RocksDB state store provider.
+A batch that is repeated after a failure replaces its own part of the log and gives
+the same bars, so a restart neither loses nor double-counts a trade.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.operators.bars import BAR_COLUMNS, BAR_MINUTES, ohlcv_bars
-from barwise.plans.storage import sub_path
+from barwise.operators.bars import BAR_COLUMNS, BAR_MINUTES, bar_start, distinct_trades, ohlcv_bars
+from barwise.plans.storage import replace_partitions, sub_path
 
+BARS = "ticker STRING, datetime TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, trades BIGINT"
 
-def bar_updates(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
-    """The streaming aggregate: one row per bar, revised as its trades arrive."""
-    return ohlcv_bars(ticks.dropDuplicates(["trade_id"]), minutes)
+
+def _interval(start: str) -> Column:
+    return F.date_format(start, "yyyyMMdd-HHmm").alias("interval")
 
 
 def start_trade_bars(
@@ -41,28 +37,27 @@ def start_trade_bars(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start maintaining bars from a streaming DataFrame of trades."""
-    updates_path = sub_path(output_path, "updates")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sub_path(updates_path, f"batch_id={batch_id}"))
-
-    writer = (
-        bar_updates(ticks, minutes)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    log_path, bars_path, schema = sub_path(output_path, "trades"), sub_path(output_path, "bars"), ticks.schema
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.where("ts is not null").withColumn("_start", bar_start("ts", schema["ts"].dataType, minutes))
+        rows = placed.select(*batch.columns, _interval("_start"), F.lit(batch_id).alias("batch_id"))
+        # An interval's trades stay spread over the batch's tasks; only its own folder is replaced.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("interval", "batch_id").parquet(log_path)
+        # As many as there are bar intervals in the time that the batch spans.
+        touched = [r["interval"] for r in rows.select("interval").distinct().collect()]
+        if touched:
+            session = batch.sparkSession
+            trades = session.read.schema(schema).parquet(*[sub_path(log_path, f"interval={i}", "batch_id=*") for i in touched])
+            bars = ohlcv_bars(distinct_trades(trades), minutes)
+            replace_partitions(bars.withColumn("interval", _interval("datetime")), bars_path, "interval", ["ticker"])
+
+    writer = ticks.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def current_bars(spark: SparkSession, output_path: str) -> DataFrame:
-    """Latest version of every bar written by :func:`start_trade_bars`."""
-    updates = spark.read.parquet(sub_path(output_path, "updates"))
-    values = [c for c in BAR_COLUMNS if c not in ("ticker", "datetime")]
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return (
-        updates.groupBy("ticker", "datetime")
-        .agg(latest.alias("_v"))
-        .select("ticker", "datetime", *[F.col(f"_v.{c}").alias(c) for c in values])
-    )
+    """All bars as of the last batch applied by :func:`start_trade_bars`."""
+    return spark.read.schema(BARS).parquet(sub_path(output_path, "bars")).select(*BAR_COLUMNS)

@@ -32,6 +32,10 @@ KEYS = {
     "intraday_daily_reconcile": ["ticker", "date"], "ohlcv_bars": ["ticker", "datetime"],
     "trade_bars_stream": ["ticker", "datetime"], "daily_bars_from_trades": ["ticker", "date"],
     "market_breadth": ["date"], "signal_backtest": ["ticker", "date"],
+    "adjustment_restate": ["ticker", "date"], "split_adjusted_history": ["ticker", "date"],
+    "signal_scorecard": ["signal", "horizon"], "sector_rotation": ["date", "sector"],
+    "history_scan": ["ticker", "date"], "csv_refresh": ["ticker", "date"], "summary_history": ["run_date", "ticker", "date"],
+    "trend_changes": ["run_date", "ticker"],
     "ohlcv_bars_events": ["ticker", "datetime"], "latest_summary_lineitem": ["ticker", "date"],
 }
 

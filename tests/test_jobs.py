@@ -44,12 +44,12 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
         per_partition[os.path.dirname(p)] += 1
     assert set(per_partition.values()) == {1}, "each ticker partition should be one file"
 
-    summary_rows = spark.read.parquet(summary_path).collect()
+    summary_rows = jobs.read_summary(spark, summary_path).collect()
     keys = [(r.ticker, r.date) for r in summary_rows]
     assert keys == sorted(keys), "published summary must be ordered by ticker, then date"
-    assert list(spark.read.parquet(summary_path).columns) == SUMMARY_COLUMNS
+    assert list(jobs.read_summary(spark, summary_path).columns) == SUMMARY_COLUMNS
     assert {r.ticker for r in summary_rows} <= listed
-    counts = spark.read.parquet(summary_path).groupBy("ticker").count().collect()
+    counts = jobs.read_summary(spark, summary_path).groupBy("ticker").count().collect()
     assert all(c["count"] <= 3 for c in counts)
 
     history_first = first.history.cache()

@@ -14,7 +14,7 @@ def test_indicator_table_shuffles_once_and_sorts_once(spark, sf001):
     tree = _tree(queries.technical_indicators(spark, sf001))
     assert count_nodes(tree, "Exchange") == 1
     assert count_nodes(tree, "Sort (") == 1
-    assert count_nodes(tree, "MapInPandas") == 1
+    assert count_nodes(tree, "MapInArrow") == 1
     assert "FlatMapGroupsInPandas" not in tree and "BatchEvalPython" not in tree
 
 
@@ -64,7 +64,7 @@ def test_refresh_merge_shuffles_union_once(spark, sf001):
     tree = _tree(indicator_frame(merged))
     # Exchanges: the merged bars by ticker, the arrivals after their map-side combine,
     # and the small listed-ticker sets; nothing is sorted for an aggregate.
-    assert count_nodes(tree, "MapInPandas") == 1
+    assert count_nodes(tree, "MapInArrow") == 1
     assert "SortAggregate" not in tree
     big = [line for line in tree.splitlines() if "Exchange" in line and "Broadcast" not in line]
     assert len(big) <= 4

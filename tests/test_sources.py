@@ -87,3 +87,10 @@ def test_cli_query_writes_csv(spark, sf001, scratch):
     main(["query", "latest_summary", "--tables", sf001, "--out", out, "--format", "csv"])
     back = spark.read.option("header", True).csv(out)
     assert back.count() > 0 and back.columns[:3] == ["ticker", "date", "close"]
+
+
+def test_history_csv_finds_columns_whose_names_end_in_their_position(spark, scratch):
+    # Made-up file: the name at place 10 ends in a 0.
+    _write(os.path.join(scratch, "1605.T.csv"), "date,a,b,c,d,e,f,g,h,close,ma200\n2026-07-16,,,,,,,,,5,7.5\n")
+    (bar,) = scan_history_csv(spark, scratch, more={"ma200": "double"}).collect()
+    assert (bar.close, bar.ma200, bar.folder) == (5.0, 7.5, os.path.basename(scratch))

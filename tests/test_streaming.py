@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import time
 
@@ -50,7 +52,7 @@ def test_trade_bars_stream_with_restart(spark, sf001, scratch):
     land(spark, ticks, "trade_id", landing, "trade_ticks", chunks=4, start=2)
     stream = read_landed_stream(spark, landing, "trade_ticks", file_glob="trade_ticks-*.parquet")
     trade_bars.start_trade_bars(stream, out, ckpt, available_now=True).awaitTermination()
-    batches = spark.read.parquet(os.path.join(out, "updates")).select("batch_id").distinct().count()
+    batches = spark.read.parquet(os.path.join(out, "trades")).select("batch_id").distinct().count()
     assert batches == 4
     expected = bars.ohlcv_bars(bars.distinct_trades(ticks))
     assert _same(trade_bars.current_bars(spark, out), expected)
@@ -78,7 +80,7 @@ def test_daily_refresh_stream_equals_backfill(spark, sf001, scratch):
     )
     listed = batch.history.select("ticker").distinct()
     assert _same(streamed.join(listed, "ticker", "left_semi").select(*batch.history.columns), batch.history)
-    assert _same(spark.read.parquet(os.path.join(scratch, "summary")), batch.summary)
+    assert _same(jobs.read_summary(spark, os.path.join(scratch, "summary")), batch.summary)
 
 
 def test_intraday_refresh_stream_equals_batch(spark, sf001, scratch):
@@ -127,3 +129,35 @@ def test_intraday_stream_drops_a_ticker_whose_new_bars_leave_the_window(spark, s
     batch_path = os.path.join(scratch, "batch")
     batch = jobs.run_intraday_refresh(spark, lines, all_quotes, batch_path)
     assert _same(streamed, batch.snapshot)
+
+
+def test_late_and_repeated_trades_change_only_their_own_bars(spark, scratch):
+    # Made-up trades: a second delivery brings one that is days late and a copy of the first.
+    from barwise.sources.tables import TRADE_TICKS
+
+    at = lambda day, minute: dt.datetime(2026, 7, day, 1, minute, tzinfo=dt.timezone.utc)
+    first = [(1, "AA1.T", at(13, 0), 10.0, 100), (2, "AA1.T", at(13, 20), 11.0, 100), (3, "AA1.T", at(15, 0), 12.0, None)]
+    second = [(4, "AA1.T", at(13, 5), 13.0, 100), first[0], (5, "AA1.T", at(16, 0), 14.0, 100)]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "bars")
+    land(spark, spark.createDataFrame(first, TRADE_TICKS), "trade_id", landing, "trade_ticks-a", chunks=1)
+    run = lambda checkpoint: trade_bars.start_trade_bars(
+        read_landed_stream(spark, landing, "trade_ticks", file_glob="trade_ticks-*.parquet"), out, os.path.join(scratch, checkpoint), available_now=True
+    ).awaitTermination()
+    run("one")
+    untouched = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(out, "bars", "interval=20260713-1015", "*.parquet"))}
+    land(spark, spark.createDataFrame(second, TRADE_TICKS), "trade_id", landing, "trade_ticks-b", chunks=1)
+    run("one")
+    found = {(r.datetime.day, r.datetime.minute): (r.open, r.close, r.volume, r.trades) for r in trade_bars.current_bars(spark, out).collect()}
+    assert found == {(13, 0): (10.0, 13.0, 200, 2), (13, 15): (11.0, 11.0, 100, 1), (16, 0): (14.0, 14.0, 100, 1)}
+    assert untouched and all(os.path.getmtime(p) == m for p, m in untouched.items())
+    run("two")  # without the checkpoint all deliveries are applied again
+    assert {(r.datetime.day, r.datetime.minute): (r.open, r.close, r.volume, r.trades) for r in trade_bars.current_bars(spark, out).collect()} == found
+
+
+def test_quotes_that_no_longer_matter_are_not_kept(spark, sf001):
+    quotes = read_table(spark, sf001, "intraday_quotes")
+    kept = refresh.last_quotes(quotes)
+    listed = quotes.select("ticker").distinct()
+    assert kept.count() == kept.selectExpr("ticker", "bar_time").distinct().count() < quotes.count()
+    assert _same(jobs.intraday_new_bars(kept, listed), jobs.intraday_new_bars(quotes, listed))
+    assert refresh.last_quotes(kept).count() == kept.count()
