@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 CHUNK_CHARS = 1 << 18
@@ -56,6 +57,13 @@ def chunks(texts: Sequence[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @functools.lru_cache(maxsize=2)
 def _powers(bits: int, base: int, modulus: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of a number and of its inverse."""
