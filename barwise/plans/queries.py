@@ -20,7 +20,7 @@ from barwise.operators import bars as bar_ops
 from barwise.operators import coverage
 from barwise.plans import jobs, storage
 from barwise.sources import watchlist
-from barwise.sources.tables import BASE_COLUMNS, INDICATOR_COLUMNS, read_table
+from barwise.sources.tables import BASE_COLUMNS, read_table
 from barwise.streaming import refresh, trade_bars
 from barwise.streaming.sources import read_landed_stream
 
