@@ -15,13 +15,13 @@ from barwise.functions.rounding import round_indicators as _round_indicators
 from barwise.functions.rounding import round_prices as _round_prices
 from barwise.functions.timeconv import to_exchange_time as _to_exchange_time
 from barwise.functions.timeconv import trade_date as _trade_date
-from barwise.operators import adjustment, cleaning, indicators, market, merge, screens, summary
+from barwise.operators import adjustment, alerts, cleaning, indicators, market, merge, screens, summary
 from barwise.operators import bars as bar_ops
 from barwise.operators import coverage
 from barwise.plans import jobs, storage
 from barwise.sources import watchlist
 from barwise.sources.tables import BASE_COLUMNS, read_table
-from barwise.streaming import refresh, trade_bars
+from barwise.streaming import price_alerts, refresh, trade_bars
 from barwise.streaming.sources import read_landed_stream
 
 PRICE_AND_ADJ = ["open", "high", "low", "close", "adj_close"]
@@ -395,6 +395,18 @@ def trade_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_bars.current_bars(spark, out)
 
 
+def price_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "price-alerts-stream")
+    levels_path, out = storage.sub_path(run, "levels"), storage.sub_path(run, "alerts")
+    storage.replace_table(alerts.alert_levels(indicator_table(spark, tables_dir)), levels_path)
+    query = price_alerts.start_price_alerts(
+        read_landed_stream(spark, tables_dir, "trade_ticks"), spark.read.parquet(levels_path),
+        out, storage.sub_path(run, "checkpoint"), available_now=True,
+    )
+    query.awaitTermination()
+    return price_alerts.current_alerts(spark, out)
+
+
 def daily_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_dir(spark, "daily-refresh-stream")
     history_path = storage.sub_path(run, "history")

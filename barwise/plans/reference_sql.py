@@ -648,6 +648,20 @@ SELECT ticker, CAST(t AS DATE) AS date,
 FROM ({_TRADES}) GROUP BY 1, 2
 """
 
+PRICE_ALERTS = f"""
+WITH bars AS ({TECHNICAL_INDICATORS}),
+levels AS (SELECT ticker, date AS after, close - 2 * atr14 AS stop, close + 3 * atr14 AS target, week52_high FROM bars),
+trades AS (SELECT *, CAST(t AS DATE) AS date FROM ({_TRADES})),
+priced AS (SELECT t.*, l.stop, l.target, l.week52_high FROM trades t ASOF JOIN levels l ON t.ticker = l.ticker AND t.date > l.after),
+reached AS (
+  SELECT *, 'stop' AS level, stop AS level_price FROM priced WHERE price <= stop
+  UNION ALL SELECT *, 'target', target FROM priced WHERE price >= target
+  UNION ALL SELECT *, 'week52_high', week52_high FROM priced WHERE price > week52_high
+)
+SELECT ticker, date, level, level_price, t AS datetime, price, k AS trade_id
+FROM reached QUALIFY row_number() OVER (PARTITION BY ticker, date, level ORDER BY t, k) = 1
+"""
+
 REFERENCE_SQL = {
     "round_prices": ROUND_PRICES,
     "round_indicators": ROUND_INDICATORS,
@@ -712,6 +726,7 @@ REFERENCE_SQL = {
     "intraday_daily_reconcile": INTRADAY_DAILY_RECONCILE,
     "ohlcv_bars": OHLCV_BARS,
     "trade_bars_stream": OHLCV_BARS,
+    "price_alerts_stream": PRICE_ALERTS,
     "daily_bars_from_trades": DAILY_BARS_FROM_TRADES,
 }
 

@@ -30,7 +30,7 @@ KEYS = {
     "intraday_load_coverage": ["ticker"], "intraday_refresh": ["ticker", "datetime"],
     "intraday_refresh_stream": ["ticker", "datetime"], "intraday_daily_rollup": ["ticker", "date"],
     "intraday_daily_reconcile": ["ticker", "date"], "ohlcv_bars": ["ticker", "datetime"],
-    "trade_bars_stream": ["ticker", "datetime"], "daily_bars_from_trades": ["ticker", "date"],
+    "trade_bars_stream": ["ticker", "datetime"], "price_alerts_stream": ["ticker", "date", "level"], "daily_bars_from_trades": ["ticker", "date"],
     "market_breadth": ["date"], "signal_backtest": ["ticker", "date"],
     "adjustment_restate": ["ticker", "date"], "split_adjusted_history": ["ticker", "date"],
     "signal_scorecard": ["signal", "horizon"], "sector_rotation": ["date", "sector"],

@@ -73,7 +73,7 @@ def test_refresh_merge_shuffles_union_once(spark, sf001):
 
 def test_no_row_at_a_time_python_in_any_query(spark, sf001):
     writers = {"daily_refresh", "history_backfill", "intraday_refresh", "intraday_daily_rollup",
-               "trade_bars_stream", "daily_refresh_stream", "intraday_refresh_stream", "week52_breakout_watch"}
+               "trade_bars_stream", "price_alerts_stream", "daily_refresh_stream", "intraday_refresh_stream", "week52_breakout_watch"}
     names = [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))]
     checked = 0
     for name in names:

@@ -15,7 +15,7 @@ from barwise.operators.cleaning import DEFAULT_AS_OF
 from barwise.plans import jobs
 from barwise.sources.tables import read_table
 from barwise.sources.watchlist import listed_tickers
-from barwise.streaming import refresh, trade_bars
+from barwise.streaming import price_alerts, refresh, trade_bars
 from barwise.streaming.sources import read_landed_stream
 
 
@@ -161,3 +161,34 @@ def test_quotes_that_no_longer_matter_are_not_kept(spark, sf001):
     assert kept.count() == kept.selectExpr("ticker", "bar_time").distinct().count() < quotes.count()
     assert _same(jobs.intraday_new_bars(kept, listed), jobs.intraday_new_bars(quotes, listed))
     assert refresh.last_quotes(kept).count() == kept.count()
+
+
+def test_price_alerts_name_the_earliest_trade_even_if_it_arrives_last(spark, scratch):
+    # Made-up trades and levels: prices of 90 and less reach the stop, 120 and more the target.
+    from barwise.sources.tables import TRADE_TICKS
+
+    at = lambda day, minute: dt.datetime(2026, 7, day, 1, minute, tzinfo=dt.timezone.utc)
+    day = lambda n: dt.date(2026, 7, n)
+    levels = spark.createDataFrame(
+        [("AA1.T", day(10), day(13), 90.0, 120.0, 130.0), ("AA1.T", day(13), None, 80.0, None, 125.0)],
+        "ticker string, after date, until date, stop double, target double, week52_high double",
+    )
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    deliveries = [
+        [(1, "AA1.T", at(13, 10), 100.0, 100), (2, "BB2.T", at(13, 10), 1.0, 100), (3, "AA1.T", at(13, 9), None, 100)],
+        [(4, "AA1.T", at(13, 30), 90.0, 100), (5, "AA1.T", at(13, 31), 89.0, 100), (6, "AA1.T", at(14, 0), 125.0, 100), (7, "AA1.T", at(13, 5), float("nan"), 100)],
+        [(8, "AA1.T", at(13, 20), 70.0, 100), (4, "AA1.T", at(13, 30), 90.0, 100), (9, "AA1.T", at(14, 1), 126.0, 100), (10, "AA1.T", at(10, 0), 70.0, 100)],
+    ]
+
+    def run(checkpoint):
+        stream = read_landed_stream(spark, landing, "trade_ticks", file_glob="trade_ticks-*.parquet")
+        price_alerts.start_price_alerts(stream, levels, out, os.path.join(scratch, checkpoint), available_now=True).awaitTermination()
+        return sorted((r.date.day, r.level, r.level_price, r.datetime.minute, r.price, r.trade_id) for r in price_alerts.current_alerts(spark, out).collect())
+
+    seen = []
+    for number, rows in enumerate(deliveries):
+        land(spark, spark.createDataFrame(rows, TRADE_TICKS), "trade_id", landing, f"trade_ticks-{number}", chunks=1)
+        seen.append(run("one"))
+    last = [(13, "stop", 90.0, 20, 70.0, 8), (14, "week52_high", 125.0, 1, 126.0, 9)]
+    assert seen == [[], [(13, "stop", 90.0, 30, 90.0, 4)], last]
+    assert run("two") == last  # without the checkpoint all deliveries are applied again
