@@ -57,6 +57,11 @@ def _minus_months(day: _dt.date, months: int) -> _dt.date:
     return _dt.date(year, month, min(day.day, last_day))
 
 
+def window_start(as_of=DEFAULT_AS_OF, months: int = DEFAULT_WINDOW_MONTHS) -> _dt.date:
+    """The first trading date of the window of :func:`daily_quote_window`."""
+    return _minus_months(_as_date(as_of), months)
+
+
 def daily_quote_window(
     quotes: DataFrame, as_of=DEFAULT_AS_OF, months: int = DEFAULT_WINDOW_MONTHS
 ) -> DataFrame:
@@ -66,7 +71,7 @@ def daily_quote_window(
     next midnight) so the range reaches the Parquet scan as pushed filters.
     """
     end = _as_date(as_of)
-    start = _minus_months(end, months)
+    start = window_start(end, months)
     ts = F.col("ts")
     return quotes.filter((ts >= day_start(start)) & (ts < day_start(end + _dt.timedelta(days=1))))
 

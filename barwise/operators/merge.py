@@ -8,6 +8,8 @@ specific row must win.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +60,23 @@ def watchlist_restrict(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi").select(*rows.columns)
 
 
-def _merge(stored: DataFrame, fetched: DataFrame, stored_wins: bool, partitioned: bool) -> DataFrame:
-    """Union both sides and keep one row per ``(ticker, date)`` by side, then arrival.
+def _merge_by_ticker(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Union both sides and keep one row per ``(ticker, date)``: the stored one, else the first arrival.
 
-    With ``partitioned`` the union is hash-partitioned by ticker first: the
+    The union is hash-partitioned by ticker first: the
     per-key window is then satisfied locally, and so is every later window
     or grouping by ticker, so the whole refresh shuffles once.
     """
-    s = stored.select(*BASE_COLUMNS).withColumn("_side", F.lit(0 if stored_wins else 1)).withColumn(
+    s = stored.select(*BASE_COLUMNS).withColumn("_side", F.lit(0)).withColumn(
         "_seq", F.lit(None).cast("bigint")
     )
     f_cols = [F.col(c) for c in BASE_COLUMNS]
     f = fetched.select(
         *f_cols,
-        F.lit(1 if stored_wins else 0).alias("_side"),
+        F.lit(1).alias("_side"),
         (F.col("seq") if "seq" in fetched.columns else F.lit(None).cast("bigint")).alias("_seq"),
     )
-    both = s.unionByName(f)
-    if partitioned:
-        both = both.repartition("ticker")
+    both = s.unionByName(f).repartition("ticker")
     w = Window.partitionBy("ticker", "date").orderBy(F.col("_side"), F.col("_seq").asc_nulls_first())
     return (
         both.withColumn("_rn", F.row_number().over(w))
@@ -92,11 +92,18 @@ def history_merge(stored: DataFrame, fetched: DataFrame, partitioned: bool = Fal
     stored rows stay where they are and only their keys are shuffled.
     """
     if partitioned:
-        return _merge(stored, fetched, stored_wins=True, partitioned=True)
+        return _merge_by_ticker(stored, fetched)
     new = fetched.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
     return stored.select(*BASE_COLUMNS).unionByName(new.select(*BASE_COLUMNS))
 
 
-def history_upsert(stored: DataFrame, fetched: DataFrame, partitioned: bool = False) -> DataFrame:
-    """Restating merge: a fetched row replaces the stored row of the same date."""
-    return _merge(stored, fetched, stored_wins=False, partitioned=partitioned)
+def history_upsert(stored: DataFrame, fetched: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Restating merge: a fetched row replaces the stored row of the same date.
+
+    Both sides hold a date of a ticker once.  With ``since``, the first date that ``fetched`` may
+    hold, older stored rows stay where they are and only newer ones are joined.
+    """
+    recent = F.lit(True) if since is None else F.coalesce(F.col("date") >= F.lit(since), F.lit(True))
+    kept = stored.where(recent).join(fetched.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    rows = kept.select(*BASE_COLUMNS).unionByName(fetched.select(*BASE_COLUMNS))
+    return rows if since is None else rows.unionByName(stored.where(~recent).select(*BASE_COLUMNS))

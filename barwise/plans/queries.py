@@ -139,7 +139,7 @@ def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.history_upsert(stored_bars(spark, tables_dir), fetched_bars(spark, tables_dir))
+    return merge.history_upsert(stored_bars(spark, tables_dir), fetched_bars(spark, tables_dir), cleaning.window_start())
 
 
 def adjustment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

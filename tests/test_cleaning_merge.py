@@ -92,6 +92,9 @@ def test_merge_stored_wins_and_only_adds_dates(spark):
     assert out[("A", d1)].close == 100.0 and out[("A", d1)].volume is None
     assert out[("A", d2)].close == 102.0 and out[("B", d2)].close == 50.0
     up = {(r.ticker, r.date): r for r in merge.history_upsert(stored, fetched).collect()}
+    since = fetched.agg(F.min("date")).first()[0]
+    parted = merge.history_upsert(stored, fetched, since).collect()
+    assert len(parted) == len(up) and {(r.ticker, r.date): r for r in parted} == up
     assert up[("A", d1)].close == 101.0
     again = merge.history_merge(merge.history_merge(stored, fetched), fetched)
     assert again.exceptAll(merge.history_merge(stored, fetched)).count() == 0
