@@ -29,7 +29,7 @@ from llm.components import local_groups
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("", *KINDS)
 SHAPES = 4096
-ROUNDS = 12
+SETTLED = 1e-3
 SURE = 0.5
 PRIOR_PAIRS = 5
 MOST_DIGITS = {"card": 19, "phone": 15}
@@ -94,6 +94,7 @@ class Tokens:
 def tokens_of(text: str, spans: list[Span]) -> Tokens:
     out = Tokens([], [], [], [], [], [])
     found = WORTH.search(text)
+    first_alike: dict[str, int] = {}
     last: dict[str, int] = {}
     order = sorted(spans, key=lambda s: s[1])
     reached, covering = 0, 0
@@ -116,13 +117,15 @@ def tokens_of(text: str, spans: list[Span]) -> Tokens:
             out.labels.append(LABELS.index(order[covering][0]) if inside else 0)
             digits = "".join(DIGIT.findall(core))
             form = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]{5,}", "00000", core))
-            out.shapes.append(zlib.crc32(re.sub(r"[0-9]", "0", form)[:40].encode("utf-8", "surrogatepass")) % SHAPES)
+            out.shapes.append(zlib.crc32(re.sub(r"[0-9]", "0", form).encode("utf-8", "surrogatepass")) % SHAPES)
             if k and start - before <= 1:
                 out.chain.append((k - 1, k))
             same = {"=" + core.lower()} | ({"#" + digits, "~" + digits[-7:]} if len(digits) >= 7 else set())
             if len(core) >= 3:
-                out.skips += [(j, k) for j in sorted({last[s] for s in same if s in last})]
+                out.skips += [(j, k) for j in sorted({seen[s] for s in same for seen in (first_alike, last) if s in seen})]
                 last.update(dict.fromkeys(same, k))
+                for s in same:
+                    first_alike.setdefault(s, k)
             before = reached
         found = WORTH.search(text, max(reached, start + 1))
     return out
@@ -151,8 +154,11 @@ class Potentials:
         return cls(np.log(shape), *pairs)
 
 
-def propagate(tokens: Tokens, potentials: Potentials, rounds: int = ROUNDS) -> np.ndarray:
-    """Each token's label probabilities after loopy message passing; labels of the rules stay fixed."""
+def propagate(tokens: Tokens, potentials: Potentials) -> np.ndarray:
+    """Each token's label probabilities after loopy message passing; labels of the rules stay fixed.
+
+    Messages move half of their way at first and ever less later, so they settle in every text.
+    """
     own = potentials.shape[tokens.shapes]
     known = np.flatnonzero(tokens.labels)
     own[known] = -50.0
@@ -163,16 +169,16 @@ def propagate(tokens: Tokens, potentials: Potentials, rounds: int = ROUNDS) -> n
     weights = np.concatenate([weights, weights.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(links))
     messages = np.zeros((len(source), len(LABELS)))
-    for _ in range(rounds):
+    step, moved = 0.5, np.inf
+    while moved > SETTLED:
         belief = own.copy()
         np.add.at(belief, target, messages)
         out = belief[source] - messages[back]
         sent = np.log(np.einsum("ea,eab->eb", np.exp(out - out.max(axis=1, keepdims=True)), weights) + 1e-30)
         sent -= sent.max(axis=1, keepdims=True)
-        change = float(np.abs(sent - messages).max()) if len(sent) else 0.0
-        messages = 0.5 * messages + 0.5 * sent
-        if change < 1e-3:
-            break
+        moved = step * float(np.abs(sent - messages).max()) if len(sent) else 0.0
+        messages += step * (sent - messages)
+        step *= 0.98
     belief = own.copy()
     np.add.at(belief, target, messages)
     belief = np.exp(belief - belief.max(axis=1, keepdims=True))

@@ -248,6 +248,8 @@ def test_personal_data(docs):
     agree = Potentials.from_counts({("skip", 4, 4): 80, ("skip", 0, 0): 50, ("chain", 4, 4): 100, ("chain", 0, 0): 300})
     again = "Call +1 (743) 555-3824 today, or (743) 555-3824 at night, room 12."
     assert [again[a:b] for _, a, b in model_spans(again, rule_spans(again), agree)] == ["(743) 555-3824"]
+    often = "Call +1 (743) 555-3824." + " Then dial 7435553824 or wait." * 40
+    assert len(model_spans(often, rule_spans(often), agree)) == 40
     assert find_personal_data(docs, fit_potentials(docs)).count() == docs.count()
 
 
