@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from barwise.operators import bars
 from barwise.operators.cleaning import DEFAULT_AS_OF
-from barwise.plans import jobs
-from barwise.sources.tables import read_table
+from barwise.plans import jobs, queries
+from barwise.sources.tables import DAILY_BARS, TRADE_TICKS, read_table
 from barwise.sources.watchlist import listed_tickers
 from barwise.streaming import price_alerts, refresh, trade_bars
 from barwise.streaming.sources import read_landed_stream
@@ -192,3 +192,18 @@ def test_price_alerts_name_the_earliest_trade_even_if_it_arrives_last(spark, scr
     last = [(13, "stop", 90.0, 20, 70.0, 8), (14, "week52_high", 125.0, 1, 126.0, 9)]
     assert seen == [[], [(13, "stop", 90.0, 30, 90.0, 4)], last]
     assert run("two") == last  # without the checkpoint all deliveries are applied again
+
+
+def trades_in_a_folder(spark, scratch):
+    """A table that is a folder of several files, with trades made up for the tests."""
+    at = lambda minute: dt.datetime(2026, 7, 13, 1, minute, tzinfo=dt.timezone.utc)
+    trades = [(1, "AA1.T", at(0), 10.0, 100), (2, "AA1.T", at(5), 12.0, 100), (3, "AA1.T", at(20), 11.0, 100)]
+    spark.createDataFrame(trades, TRADE_TICKS).repartition(3).write.parquet(os.path.join(scratch, "trade_ticks.parquet"))
+
+
+def test_price_alerts_from_a_table_of_several_files(spark, scratch):
+    trades_in_a_folder(spark, scratch)
+    bar = ("AA1.T", dt.date(2026, 7, 10), 10.0, 11.5, 9.0, 10.0, 100, 10.0)
+    spark.createDataFrame([bar], DAILY_BARS).write.parquet(os.path.join(scratch, "daily_history.parquet"))
+    found = queries.price_alerts_stream(spark, scratch).collect()
+    assert [(r.level, r.level_price, r.price, r.trade_id) for r in found] == [("week52_high", 11.5, 12.0, 2)]
