@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.operators.bars import BAR_COLUMNS, BAR_MINUTES, bar_start, distinct_trades, ohlcv_bars
 from barwise.plans.storage import replace_partitions, sub_path
+from barwise.plans.versioned import read_if_present
 
 BARS = "ticker STRING, datetime TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, trades BIGINT"
 
@@ -60,4 +61,5 @@ def start_trade_bars(
 
 def current_bars(spark: SparkSession, output_path: str) -> DataFrame:
     """All bars as of the last batch applied by :func:`start_trade_bars`."""
-    return spark.read.schema(BARS).parquet(sub_path(output_path, "bars")).select(*BAR_COLUMNS)
+    bars = read_if_present(spark, BARS, sub_path(output_path, "bars"))
+    return (spark.createDataFrame([], BARS) if bars is None else bars).select(*BAR_COLUMNS)  # none before the first trade

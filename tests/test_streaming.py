@@ -207,3 +207,14 @@ def test_price_alerts_from_a_table_of_several_files(spark, scratch):
     spark.createDataFrame([bar], DAILY_BARS).write.parquet(os.path.join(scratch, "daily_history.parquet"))
     found = queries.price_alerts_stream(spark, scratch).collect()
     assert [(r.level, r.level_price, r.price, r.trade_id) for r in found] == [("week52_high", 11.5, 12.0, 2)]
+
+
+def test_trade_bars_from_a_table_of_several_files(spark, scratch):
+    trades_in_a_folder(spark, scratch)
+    found = sorted((r.datetime.minute, r.open, r.close, r.trades) for r in queries.trade_bars_stream(spark, scratch).collect())
+    assert found == [(0, 10.0, 12.0, 2), (15, 11.0, 11.0, 1)]
+
+
+def test_trade_bars_are_an_empty_table_before_the_first_trade(spark, scratch):
+    spark.createDataFrame([], TRADE_TICKS).write.parquet(os.path.join(scratch, "trade_ticks.parquet"))
+    assert queries.trade_bars_stream(spark, scratch).collect() == []
