@@ -172,3 +172,14 @@ def test_stored_rows_without_a_positive_close_are_not_returned(spark, scratch):
     jobs.seed_store(_history(spark, ("AA1.T", "2020-01-06", 0.0), ("BB2.T", "2020-01-06", 7.0)), path, "date")
     result = jobs.run_daily_refresh(spark, _watchlist(spark, "AA1.T", "BB2.T"), _quotes(spark), path, os.path.join(scratch, "summary"), DEFAULT_AS_OF)
     assert [r.ticker for r in result.history.collect()] == ["BB2.T"]
+
+
+def test_ticker_folders_lie_in_few_shards_and_older_stores_are_read(spark, scratch):
+    path = os.path.join(scratch, "history")
+    _history(spark, ("AA1.T", "2020-01-06", 5.0)).write.partitionBy("ticker").parquet(os.path.join(path, "runs", "run=older"))
+    versioned.add_runs(spark, path, spark.createDataFrame([("AA1.T", "older")], versioned.INDEX))
+    tickers = [f"T{k}" for k in range(200)]
+    versioned.replace_tickers(spark, _history(spark, *[(t, "2020-01-06", 7.0) for t in tickers]), path, ["date"])
+    folders = {os.path.dirname(os.path.dirname(p)) for p in _files(path) if "run=older" not in p}
+    assert 1 < len(folders) <= versioned.SHARDS
+    assert {r.ticker for r in jobs.read_history_store(spark, path).collect()} == {"AA1.T", *tickers}
