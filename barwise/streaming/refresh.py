@@ -51,13 +51,13 @@ def start_daily_refresh_stream(
     summarised too.  Then each batch recomputes only the tickers it quotes.
     Without ``as_of`` each batch takes quotes up to the exchange's date at that time.
     """
-    jobs.run_daily_refresh(
+    jobs.apply_daily_refresh(
         spark, watchlist_lines, quotes.sparkSession.createDataFrame([], quotes.schema),
         history_path, summary_path, as_of,
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.run_daily_refresh(
+        jobs.apply_daily_refresh(
             spark, watchlist_lines, batch, history_path, summary_path, as_of, quoted_tickers_only=True
         )
 
