@@ -132,3 +132,14 @@ def test_restating_the_store_twice_changes_nothing(spark, scratch):
     first = rows(once.history)
     assert rows(jobs.run_adjustment_restate(spark, quotes, path, summary, DAY).history) == first
     assert jobs.read_summary(spark, summary).count() == 2
+
+
+def test_files_of_other_tickers_are_left_out_and_quoted_lines_read_as_before(spark, scratch):
+    from barwise.sources.history import scan_history_csv
+
+    # Made-up files: one line has quoted fields, one ends in an empty field.
+    for ticker in ("AA1.T", "BB2.T"):
+        with open(os.path.join(scratch, f"{ticker}.csv"), "w") as file:
+            file.write('date,note,close,volume\n2026-07-13,"a, ""b""",10.5,100\n2026-07-14,plain,11.5,\n')
+    found = scan_history_csv(spark, scratch, without=spark.createDataFrame([("BB2.T",)], "ticker string")).collect()
+    assert sorted((r.ticker, r.date.day, r.close, r.volume) for r in found) == [("AA1.T", 13, 10.5, 100), ("AA1.T", 14, 11.5, None)]
