@@ -21,7 +21,7 @@ from llm.packing import pack, plan_sequences, token_pieces
 from llm.personal_data import Potentials, find_personal_data, fit_potentials, model_spans, rule_spans
 from llm.pieces import code_points, span_hashes
 from llm.queries import document_quality
-from llm.repeated_text import _anchor_spots, remove_repeated_text
+from llm.repeated_text import _anchor_spots, _blocks, _different_blocks, _kinds_of_common_runs, _runs_to_compare, _undecided_strings, remove_repeated_text
 from llm.shingle_join import near_copies, one_of_each_group
 from llm.site_quality import fit_classifier, site_quality
 from llm.suffix_order import common_prefix, deep_shallow_sort
@@ -229,6 +229,19 @@ def test_passage_in_very_many_surroundings(spark):
     assert max((r["count"] for r in together.collect()), default=0) < 2000
 
 
+def test_strings_around_a_common_passage_are_seldom_compared_alone(spark):
+    rng = random.Random(10)
+    passage = words(rng, 90)
+    table = spark.createDataFrame([(k, f"{words(rng, 60)} {passage} {words(rng, 60)}".encode()) for k in range(2500)], "key bigint, text binary").repartition(4)
+    spots = _anchor_spots(table, 4).checkpoint()
+    kinds = _kinds_of_common_runs(spots)
+    runs = _runs_to_compare(table, spots, kinds).where("common").checkpoint()
+    strings = runs.agg({"count": "sum"}).first()[0]
+    assert runs.count() > 2000 and strings > 100 * runs.count()
+    blocks = _blocks(runs)
+    assert blocks.count() + _undecided_strings(runs, _different_blocks(blocks)).count() < strings / 3
+
+
 def test_suffix_order():
     rng = random.Random(3)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randint(0, 5))).encode() + b"c" * rng.randint(0, 60) for _ in range(300)]
