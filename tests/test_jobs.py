@@ -16,7 +16,7 @@ from barwise.sources.watchlist import listed_tickers
 
 
 def _files(path):
-    return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "**", "ticker=*", "*.parquet"), recursive=True)}
+    return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "runs", "**", "*.parquet"), recursive=True)}
 
 
 def _same(a, b):
@@ -30,19 +30,19 @@ def test_daily_refresh_rewrites_listed_and_leaves_unlisted(spark, sf001, scratch
     lines = read_table(spark, sf001, "watchlist_lines")
     listed = {r.ticker for r in listed_tickers(lines).collect()}
     before = _files(history_path)
-    unlisted_before = {p: m for p, m in before.items() if p.split("ticker=")[1].split("/")[0] not in listed}
-    assert unlisted_before, "the tables should hold at least one unlisted ticker"
+    held = spark.read.parquet(*before).select("ticker").distinct()
+    assert {r.ticker for r in held.collect()} - listed, "the tables should hold at least one unlisted ticker"
 
     quotes = read_table(spark, sf001, "daily_quotes")
     first = jobs.run_daily_refresh(spark, lines, quotes, history_path, summary_path, DEFAULT_AS_OF)
     after = _files(history_path)
-    for p, m in unlisted_before.items():
-        assert after.get(p) == m, f"unlisted partition rewritten: {p}"
-    per_partition = {}
-    for p in after:
-        per_partition.setdefault(os.path.dirname(p), 0)
-        per_partition[os.path.dirname(p)] += 1
-    assert set(per_partition.values()) == {1}, "each ticker partition should be one file"
+    for p, m in before.items():
+        assert after.get(p) == m, f"file with unlisted tickers rewritten: {p}"
+    for files in (before, after.keys() - before.keys()):
+        placed = spark.read.parquet(*files).select("ticker", F.input_file_name().alias("file")).distinct()
+        assert placed.groupBy("ticker").count().where("count > 1").count() == 0, "each ticker's rows should be in one file"
+    rewritten = spark.read.parquet(*(after.keys() - before.keys())).select("ticker").distinct()
+    assert {r.ticker for r in rewritten.collect()} <= listed
 
     summary_rows = jobs.read_summary(spark, summary_path).collect()
     keys = [(r.ticker, r.date) for r in summary_rows]
@@ -177,9 +177,10 @@ def test_stored_rows_without_a_positive_close_are_not_returned(spark, scratch):
 def test_ticker_folders_lie_in_few_shards_and_older_stores_are_read(spark, scratch):
     path = os.path.join(scratch, "history")
     _history(spark, ("AA1.T", "2020-01-06", 5.0)).write.partitionBy("ticker").parquet(os.path.join(path, "runs", "run=older"))
-    versioned.add_runs(spark, path, spark.createDataFrame([("AA1.T", "older")], versioned.INDEX))
-    tickers = [f"T{k}" for k in range(200)]
+    _history(spark, ("BB2.T", "2020-01-06", 6.0)).write.partitionBy("ticker").parquet(os.path.join(path, "runs", "write=old", "run=old-7"))
+    versioned.add_runs(spark, path, spark.createDataFrame([("AA1.T", "older"), ("BB2.T", "old-7")], versioned.INDEX))
+    earlier, tickers = _files(path), [f"T{k}" for k in range(200)]
     versioned.replace_tickers(spark, _history(spark, *[(t, "2020-01-06", 7.0) for t in tickers]), path, ["date"])
-    folders = {os.path.dirname(os.path.dirname(p)) for p in _files(path) if "run=older" not in p}
-    assert 1 < len(folders) <= versioned.SHARDS
-    assert {r.ticker for r in jobs.read_history_store(spark, path).collect()} == {"AA1.T", *tickers}
+    assert 1 <= len(_files(path).keys() - earlier.keys()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = {(r.ticker, r.close) for r in jobs.read_history_store(spark, path).collect()}
+    assert found == {("AA1.T", 5.0), ("BB2.T", 6.0), *((t, 7.0) for t in tickers)}
