@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from llm import components, pieces
 from llm.components import connected_components
@@ -22,6 +23,7 @@ from llm.personal_data import Potentials, find_personal_data, fit_potentials, mo
 from llm.pieces import code_points, span_hashes
 from llm.queries import document_quality
 from llm.repeated_text import _anchor_spots, _blocks, _different_blocks, _kinds_of_common_runs, _runs_to_compare, _undecided_strings, remove_repeated_text
+from llm.running import running_total
 from llm.shingle_join import near_copies, one_of_each_group
 from llm.site_quality import fit_classifier, site_quality
 from llm.suffix_order import common_prefix, deep_shallow_sort
@@ -97,6 +99,24 @@ def test_sources_meet_their_targets(docs, nothing):
     assert training_order(nothing).count() == 0
 
 
+def test_running_total_deals_its_rows_once(spark):
+    for key, value in (("spark.sql.adaptive.enabled", "false"), ("spark.sql.autoBroadcastJoinThreshold", "-1")):
+        spark.conf.set(key, value)
+    try:
+        rows = spark.createDataFrame([(k, [None, "a", "b"][k % 3], k % 5, "text") for k in range(300)], "id bigint, source string, size bigint, text string")
+        summed = running_total(rows, "source", F.xxhash64("id"), "size", "start", ["id", "size"], 4)
+        plan = summed._jdf.queryExecution().executedPlan().toString()
+        found = summed.collect()
+    finally:
+        for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
+            spark.conf.unset(key)
+    # The ranges' own sums take three exchanges: by range, by source and by range again.
+    assert plan.count("Exchange hashpartitioning") <= 4
+    for source in (None, "a", "b"):
+        own = sorted((r.start, r.size) for r in found if r.source == source)
+        assert len(own) == 100 and all(a[0] + a[1] == b[0] for a, b in zip(own[:-1], own[1:], strict=True)) and own[0][0] == 0
+
+
 def test_packed_pieces_hold_every_token_once(spark, docs, nothing):
     pieces = token_pieces(docs, tokenizer("byte_bpe_50k.json")).checkpoint()
     packed = pack(spark, pieces).collect()
