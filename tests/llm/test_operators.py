@@ -24,7 +24,7 @@ from llm.pieces import code_points, span_hashes
 from llm.queries import document_quality
 from llm.repeated_text import _anchor_spots, _blocks, _different_blocks, _kinds_of_common_runs, _runs_to_compare, _undecided_strings, remove_repeated_text
 from llm.running import running_total
-from llm.shingle_join import near_copies, one_of_each_group
+from llm.shingle_join import SKETCH, _across_parts, near_copies, one_of_each_group
 from llm.site_quality import fit_classifier, site_quality
 from llm.suffix_order import common_prefix, deep_shallow_sort
 from llm.token_counts import PrefixCounter, characters_within, prefix_token_counts, tokens_in_first
@@ -195,6 +195,15 @@ def test_mislabelled_texts_leave_rejection_on(spark):
     assert not any(models.predict([words(rng, n, lang) for n in (1, 2, 5, 60) for lang in VOWELS for _ in range(50)])[2])
 
 
+def test_unconnected_sets_meet_in_one_of_their_lists(spark):
+    nodes = {1: range(40), 2: range(40), 3: range(40), 4: [7, 41], 5: [41]}  # 1 and 2 are connected
+    sketch = f"struct<{', '.join(f's{k}: bigint' for k in range(SKETCH))}>"
+    rows = [(entry, node, 100, (0,) * SKETCH) for node, lists in nodes.items() for entry in lists]
+    members = spark.createDataFrame(rows, f"list bigint, node bigint, size bigint, sketch {sketch}")
+    parts = spark.createDataFrame([(1, 1), (2, 1)], "node bigint, component bigint")
+    assert sorted(map(tuple, _across_parts(members, parts).select("a", "b").collect())) == [(1, 3), (1, 4), (2, 3), (2, 4), (3, 4), (4, 5)]
+
+
 def test_components_of_similar_shingle_sets(spark, docs, nothing):
     rows = docs.select("doc_id", "text").where("doc_id is not null").collect()
     sets = []
